@@ -35,24 +35,38 @@ def _non_finite(c: Column) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
 
 
-def parse_payload(text: Column) -> Column:
+def _schemas(extra_strings: tuple[str, ...]):
+    if not extra_strings:
+        return TYPED_SCHEMA, LENIENT_SCHEMA
+    extra = [T.StructField(n, T.StringType()) for n in extra_strings]
+    typed = T.StructType(list(READING_SCHEMA.fields) + extra + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    lenient = T.StructType([T.StructField(n, T.StringType()) for n in READING_FIELDS] + extra
+                           + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    return typed, lenient
+
+
+def parse_payload(text: Column, extra_strings: tuple[str, ...] = ()) -> Column:
     """Parse payload text into a struct of the ten reading fields plus ``is_corrupt``.
 
     A null, empty, truncated or non-object payload gives all fields null and
     ``is_corrupt`` true.  A mistyped field is null and makes the row corrupt.
+    ``extra_strings`` names further text fields to read (such as the times an
+    archived record carries).  The struct also holds ``not_object``, true
+    when the text is not one JSON object at all.
     """
-    typed = F.from_json(text, TYPED_SCHEMA, _OPTIONS)
+    typed_schema, lenient_schema = _schemas(extra_strings)
+    typed = F.from_json(text, typed_schema, _OPTIONS)
     suspicious = typed[CORRUPT_FIELD].isNotNull()
     for m in MEASURES:
         suspicious = suspicious | F.coalesce(_non_finite(typed[m]), F.lit(False))
-    lenient = F.when(suspicious, F.from_json(text, LENIENT_SCHEMA, _OPTIONS))
+    lenient = F.when(suspicious, F.from_json(text, lenient_schema, _OPTIONS))
 
     not_object = typed.isNull() | (
         typed[CORRUPT_FIELD].isNotNull() & (lenient.isNull() | lenient[CORRUPT_FIELD].isNotNull())
     )
     fields = {}
     quoted_special = F.lit(False)
-    for name in READING_FIELDS:
+    for name in READING_FIELDS + tuple(extra_strings):
         value = typed[name]
         if name in MEASURES:
             # A non-finite value that came from a quoted string is a mistyped field.
@@ -62,7 +76,8 @@ def parse_payload(text: Column) -> Column:
             value = F.when(~quoted, value)
         fields[name] = F.when(~not_object, value)
     is_corrupt = not_object | typed[CORRUPT_FIELD].isNotNull() | quoted_special
-    return F.struct(*[fields[n].alias(n) for n in READING_FIELDS], is_corrupt.alias("is_corrupt"),
+    return F.struct(*[fields[n].alias(n) for n in READING_FIELDS + tuple(extra_strings)],
+                    is_corrupt.alias("is_corrupt"),
                     not_object.alias("not_object"))
 
 
