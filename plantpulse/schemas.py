@@ -38,6 +38,13 @@ ANOMALY_COLUMNS = (
     "anomaly_type", "temp_threshold", "vibration_threshold", "severity",
 )
 
+ANOMALY_SCHEMA = T.StructType(
+    [T.StructField("device_id", T.StringType()), T.StructField("event_timestamp", T.TimestampType())]
+    + [T.StructField(n, T.DoubleType()) for n in MEASURES]
+    + [T.StructField("anomaly_type", T.StringType()), T.StructField("temp_threshold", T.DoubleType()),
+       T.StructField("vibration_threshold", T.DoubleType()), T.StructField("severity", T.StringType())]
+)
+
 # Stored anomaly table: the job's columns plus batch and the store's own.
 ANOMALY_TABLE_COLUMNS = ("id",) + ANOMALY_COLUMNS + ("batch_id", "ingested_at")
 
