@@ -13,11 +13,18 @@ column carries the text.  Two gaps remain and are closed here without a UDF:
 
 The lenient parse runs only for rows that are corrupt or hold a non-finite
 measure, so ordinary rows are parsed once.
+
+Catalyst pushes later filters below a projection by copying the projected
+expressions into the filter, which would repeat the parse once per field a
+filter reads.  The parse is therefore guarded by a condition that is always
+true but non-deterministic (the task's partition id is never negative), which
+keeps it in its own projection: every row is parsed exactly once, however
+many filters and columns follow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,40 +52,48 @@ def _schemas(extra_strings: tuple[str, ...]):
     return typed, lenient
 
 
-def parse_payload(text: Column, extra_strings: tuple[str, ...] = ()) -> Column:
-    """Parse payload text into a struct of the ten reading fields plus ``is_corrupt``.
+def with_parsed_payload(df: DataFrame, text_col: str, out: str = "_p",
+                        extra_strings: tuple[str, ...] = ()) -> DataFrame:
+    """Add struct ``out`` holding the ten reading fields, ``is_corrupt`` and ``not_object``.
 
     A null, empty, truncated or non-object payload gives all fields null and
     ``is_corrupt`` true.  A mistyped field is null and makes the row corrupt.
     ``extra_strings`` names further text fields to read (such as the times an
-    archived record carries).  The struct also holds ``not_object``, true
-    when the text is not one JSON object at all.
+    archived record carries).  ``not_object`` is true when the text is not
+    one JSON object at all.
+
+    The parses are separate projections, so each ``from_json`` runs once per
+    row however many fields are taken from it.
     """
     typed_schema, lenient_schema = _schemas(extra_strings)
-    typed = F.from_json(text, typed_schema, _OPTIONS)
+    text = F.col(text_col)
+    once = F.spark_partition_id() >= F.lit(0)
+    step = df.withColumn("_typed", F.when(once, F.from_json(text, typed_schema, _OPTIONS)))
+    typed = F.col("_typed")
     suspicious = typed[CORRUPT_FIELD].isNotNull()
     for m in MEASURES:
         suspicious = suspicious | F.coalesce(_non_finite(typed[m]), F.lit(False))
-    lenient = F.when(suspicious, F.from_json(text, lenient_schema, _OPTIONS))
-
+    step = step.withColumn("_lenient", F.when(once & suspicious, F.from_json(text, lenient_schema, _OPTIONS)))
+    lenient = F.col("_lenient")
     not_object = typed.isNull() | (
         typed[CORRUPT_FIELD].isNotNull() & (lenient.isNull() | lenient[CORRUPT_FIELD].isNotNull())
     )
+    step = step.withColumn("_not_object", not_object)
     fields = {}
     quoted_special = F.lit(False)
     for name in READING_FIELDS + tuple(extra_strings):
         value = typed[name]
         if name in MEASURES:
             # A non-finite value that came from a quoted string is a mistyped field.
-            quoted = _non_finite(value) & ~F.coalesce(lenient[name].startswith('"'), F.lit(False))
-            quoted = F.coalesce(quoted, F.lit(False))
+            quoted = F.coalesce(_non_finite(value) & ~F.coalesce(lenient[name].startswith('"'), F.lit(False)),
+                                F.lit(False))
             quoted_special = quoted_special | quoted
             value = F.when(~quoted, value)
-        fields[name] = F.when(~not_object, value)
-    is_corrupt = not_object | typed[CORRUPT_FIELD].isNotNull() | quoted_special
-    return F.struct(*[fields[n].alias(n) for n in READING_FIELDS + tuple(extra_strings)],
-                    is_corrupt.alias("is_corrupt"),
-                    not_object.alias("not_object"))
+        fields[name] = F.when(~F.col("_not_object"), value)
+    is_corrupt = F.col("_not_object") | typed[CORRUPT_FIELD].isNotNull() | quoted_special
+    parsed = F.struct(*[fields[n].alias(n) for n in READING_FIELDS + tuple(extra_strings)],
+                      is_corrupt.alias("is_corrupt"), F.col("_not_object").alias("not_object"))
+    return step.withColumn(out, parsed).drop("_typed", "_lenient", "_not_object")
 
 
 def is_json_object(text: Column) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.payload import parse_payload
+from plantpulse.functions.payload import with_parsed_payload
 from plantpulse.functions.text import batch_from_key, body_lines, count_nonempty_lines, is_archive_key, key_part
 from plantpulse.functions.time import parse_iso_instant
 from plantpulse.schemas import ARCHIVE_PARTITIONS, READING_FIELDS
@@ -76,7 +76,7 @@ def read_archive(objects: DataFrame, start=None, end=None) -> DataFrame:
     lines = objs.select("object_key", "batch_id", *ARCHIVE_PARTITIONS,
                         F.posexplode(body_lines(F.col("body"))).alias("pos", "line"))
     lines = lines.filter(F.col("line") != F.lit(""))
-    parsed = lines.withColumn("_p", parse_payload(F.col("line"), ("kafka_timestamp", "event_time")))
+    parsed = with_parsed_payload(lines, "line", "_p", ("kafka_timestamp", "event_time"))
     return parsed.select(
         "object_key",
         (F.col("pos") + 1).cast("long").alias("line_number"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.payload import parse_payload
+from plantpulse.functions.payload import with_parsed_payload
 from plantpulse.functions.time import parse_iso_instant
 from plantpulse.schemas import READING_FIELDS
 from plantpulse.settings import MAX_DEVICE_ID_LENGTH
@@ -66,8 +66,9 @@ def parse_readings(messages: DataFrame, keep: tuple[str, ...] = RECORD_COLUMNS,
         F.col("timestamp").alias("kafka_timestamp"),
         *[F.col(c) for c in keep],
     )
-    parsed = decoded.withColumn("_p", parse_payload(F.col("raw_payload")))
-    payload_time = parse_iso_instant(F.col("_p.timestamp"))
+    parsed = with_parsed_payload(decoded, "raw_payload")
+    parsed = parsed.withColumn("_payload_time", parse_iso_instant(F.col("_p.timestamp")))
+    payload_time = F.col("_payload_time")
     cols = [F.col(f"_p.{n}").alias(n) for n in READING_FIELDS] + [
         F.col("kafka_timestamp"),
         F.coalesce(payload_time, F.col("kafka_timestamp")).alias("event_time"),

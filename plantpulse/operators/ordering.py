@@ -9,7 +9,10 @@ it would put the whole feed in one task.  Here it is distributed:
    collapsed to one row with a copy count; copies count as before each
    other, so a record with copies includes its own event time.  Collapsing
    first also means no group of copies, however large, lands in one task.
-2. Records are range-partitioned on the broker order into balanced blocks.
+2. Records are range-partitioned on the broker order into balanced blocks,
+   and the block of each record is saved with a reliable checkpoint, so
+   every later step sees the same blocks (range bounds come from sampling,
+   which need not repeat after a shuffle).
 3. Each block's maximum is computed; a window over the few block maxima
    gives every block the maximum of all blocks before it.
 4. Inside each block a running window gives the maximum before each row.
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import seconds_between
+from plantpulse.session import checkpoint_root
 
 ORDER_COLUMNS = ("kafka_timestamp", "partition", "offset")
 LATE_COLUMNS = ("device_id", "reading_id", "event_time", "kafka_timestamp", "high_water", "behind_seconds")
@@ -46,7 +50,10 @@ def with_high_water(records: DataFrame, value: str = "event_time",
     counts as before it.
     """
     n = _num_blocks(records, num_blocks)
-    blocks = records.repartitionByRange(n, *order).withColumn("_block", F.spark_partition_id())
+    checkpoint_root(records.sparkSession)
+    blocks = (records.repartitionByRange(n, *order)
+              .withColumn("_block", F.spark_partition_id())
+              .checkpoint(eager=True))
     block_max = blocks.groupBy("_block").agg(F.max(value).alias("_block_max"))
     before_block = block_max.select(
         "_block",

@@ -19,9 +19,22 @@ from plantpulse.settings import GATEWAY_TOPIC, WINDOW_1M, WINDOW_30S
 from plantpulse.sources.tables import DEVICE_CATALOG, TELEMETRY_MESSAGES, read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    Parsing is the costly step and runs in the scan's tasks; a small table
+    stored in few row groups would otherwise leave most cores idle.  Large
+    inputs already have many splits and are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, TELEMETRY_MESSAGES)
+    return spread(read_table(spark, root, TELEMETRY_MESSAGES))
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
