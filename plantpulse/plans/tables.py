@@ -140,3 +140,9 @@ def write_registry(spark: SparkSession, root: str) -> DataFrame:
     """The device registry written as a table keyed by device id, read back."""
     path = work_dir(spark, "registry") + "/device_registry"
     return overwrite_table(feed.device_registry(spark, root), path)
+
+
+def quarantine_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records written to a quarantine table with their reason, read back."""
+    path = work_dir(spark, "quarantine") + "/rejected_messages"
+    return overwrite_table(feed.rejected_readings(spark, root), path)
