@@ -94,9 +94,3 @@ def with_parsed_payload(df: DataFrame, text_col: str, out: str = "_p",
     parsed = F.struct(*[fields[n].alias(n) for n in READING_FIELDS + tuple(extra_strings)],
                       is_corrupt.alias("is_corrupt"), F.col("_not_object").alias("not_object"))
     return step.withColumn(out, parsed).drop("_typed", "_lenient", "_not_object")
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object (any field types)."""
-    parsed = F.from_json(text, LENIENT_SCHEMA, _OPTIONS)
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()

@@ -37,11 +37,6 @@ def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def event_time_from(payload_time: Column, broker_time: Column) -> Column:
-    """Event time: the payload's ISO 8601 time, or the broker time when it is missing or unparsable."""
-    return F.coalesce(parse_iso_instant(payload_time), broker_time)
-
-
 def with_event_time(df: DataFrame, field: str = "timestamp", fallback: str = "kafka_timestamp") -> DataFrame:
     """Add ``event_time`` and ``time_source`` ('payload' or 'broker')."""
     parsed = parse_iso_instant(F.col(field))

@@ -9,7 +9,8 @@ record per batch keeps the ids the batch was given, so a replay reuses them.
 
 Keyed tables (``upsert``) keep every batch's rows and resolve the latest row
 per key when read: batches are ordered by label, newer wins.  The stored rows
-of an earlier system can serve as the table's base.
+of an earlier system can serve as the table's base.  A table has one writer
+at a time (one stream query or one batch job).
 """
 
 from __future__ import annotations
@@ -116,12 +117,13 @@ class BatchTable:
         return json.loads(text) if text else None
 
     def _next_id(self) -> int:
-        nxt = self.first_id
-        for name in list_names(self.spark, f"{self.path}/_commits"):
-            if name.endswith(".json"):
-                rec = json.loads(read_text(self.spark, f"{self.path}/_commits/{name}") or "{}")
-                nxt = max(nxt, rec.get("first_id", 0) + rec.get("rows", 0))
-        return nxt
+        """The first id not yet given out, kept in one small file so each batch reads O(1)."""
+        text = read_text(self.spark, f"{self.path}/_ids/next")
+        return max(self.first_id, int(text)) if text else self.first_id
+
+    def _advance_ids(self, end: int) -> None:
+        if end > self._next_id():
+            write_text(self.spark, f"{self.path}/_ids/next", str(end))
 
     def write_batch(self, df: DataFrame, label: str, stamp_time: str | None = "ingested_at") -> int:
         """Write ``df`` as batch ``label``, replacing an earlier write of the same label.
@@ -145,17 +147,22 @@ class BatchTable:
                 rows = self.spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={label}").count()
             write_text(self.spark, self._commit_path(label),
                        json.dumps({"label": label, "first_id": first if self.id_column else 0, "rows": rows}))
+            if self.id_column:
+                self._advance_ids(first + rows)
             return rows
         finally:
             df.unpersist()
 
     def written(self) -> DataFrame | None:
-        """All batches written so far, with their label in ``_batch``; None before the first."""
-        labels = [n for n in list_names(self.spark, self.path) if n.startswith(f"{BATCH_COLUMN}=")]
-        if not labels:
+        """All batches written so far, with their label in ``_batch``; None before the first.
+
+        The batch folders are found by Spark's partition discovery under the
+        table folder (``_commits`` and ``_ids`` hold no data and are skipped).
+        """
+        if not any(n.startswith(f"{BATCH_COLUMN}=") for n in list_names(self.spark, self.path)):
             return None
-        return self.spark.read.option("basePath", self.path).parquet(
-            *[f"{self.path}/{n}" for n in labels])
+        df = self.spark.read.parquet(self.path)
+        return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
 
     def read(self, columns: tuple[str, ...]) -> DataFrame:
         """The base rows and every written batch, in ``columns``."""

@@ -25,7 +25,7 @@ from plantpulse.operators.anomalies import detect_anomalies
 from plantpulse.operators.ingest import accepted_readings, parse_readings, rejected_readings
 from plantpulse.operators.metrics import window_metrics
 from plantpulse.operators.quality import feed_totals
-from plantpulse.schemas import ANOMALY_COLUMNS, ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY
+from plantpulse.schemas import ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY
 from plantpulse.settings import TEMP_THRESHOLD_C, VIBRATION_THRESHOLD_HZ, WATERMARK_DELAY
 from plantpulse.sinks.archive import batch_manifest, write_archive
 from plantpulse.sinks.store import BATCH_COLUMN, BatchTable, batch_label, latest_by_key, next_run
@@ -225,17 +225,15 @@ class LateRowCounter(StreamingQueryListener):
 
 
 def dropped_rows(query: StreamingQuery) -> int:
-    """Rows a query dropped as late, over its recent progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += int((op.get("numRowsDroppedByWatermark") if isinstance(op, dict) else op.numRowsDroppedByWatermark) or 0)
-    return total
+    """Rows a query dropped as late, over its retained progress reports.
 
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates``
+    reports; ``LateRowCounter`` counts over a query's whole life.
+    """
+    return sum(int(op.numRowsDroppedByWatermark or 0)
+               for p in query.recentProgress for op in p.stateOperators)
 
 
-__all__ = [
-    "start_anomaly_stream", "start_metrics_stream", "start_archive_stream", "start_console_stream",
-    "start_feed_totals_stream", "read_anomaly_table", "read_metrics_table", "LateRowCounter",
-    "dropped_rows", "ANOMALY_COLUMNS",
-]
+def input_rows(query: StreamingQuery) -> int:
+    """Rows a query read, over its retained progress reports."""
+    return sum(int(p.numInputRows or 0) for p in query.recentProgress)
