@@ -71,3 +71,48 @@ def arrival_lag_quantiles(readings: DataFrame, percentiles=(0.5, 0.9, 0.99),
                                        F.max("lag").alias("max_lag_seconds"))
     return agg.select("device_id", "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
                       "max_lag_seconds")
+
+
+def device_health(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per reporting device: volume, breaches, data quality and registration.
+
+    One aggregation over the readings (combined per task before the shuffle)
+    gives a row per device; only that row meets the catalog.
+    """
+    f = flag_breaches(readings)
+    per_device = f.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(is_anomaly()).alias("anomalies"),
+        F.count_if(F.coalesce(F.col("temp_breach") & F.col("vibration_breach"), F.lit(False))).alias("critical"),
+        F.count_if(F.coalesce(F.col("simulated_anomaly"), F.lit(False))).alias("injected"),
+        F.count_if(F.col("is_corrupt")).alias("corrupt_readings"),
+        F.count_if(F.col("time_source") == F.lit("broker")).alias("broker_timed"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    registered = catalog.select("device_id", F.lit(True).alias("_registered"))
+    return per_device.join(registered, "device_id", "left").select(
+        "device_id", "readings", "anomalies", "critical", "injected", "corrupt_readings", "broker_timed",
+        (F.col("anomalies") / F.col("readings")).alias("anomaly_rate"),
+        "first_seen", "last_seen", F.coalesce(F.col("_registered"), F.lit(False)).alias("registered"))
+
+
+def feed_quality_by_hour(parsed: DataFrame, delay_seconds: int = 120) -> DataFrame:
+    """Per UTC hour of broker time: messages, accepted readings and each kind of fault.
+
+    ``delayed`` counts accepted readings timed by their payload that reached
+    the broker more than ``delay_seconds`` after their event time.
+    """
+    r = with_rejection(parsed)
+    ok = F.col("reason").isNull()
+    lag = seconds_between(F.col("kafka_timestamp"), F.col("event_time"))
+    return (r.groupBy(F.date_trunc("hour", "kafka_timestamp").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(ok).alias("readings"),
+                 F.count_if(F.col("reason") == F.lit("unparsable")).alias("unparsable"),
+                 F.count_if(F.col("reason") == F.lit("missing_device_id")).alias("missing_device_id"),
+                 F.count_if(F.col("reason") == F.lit("device_id_too_long")).alias("device_id_too_long"),
+                 F.count_if(ok & F.col("is_corrupt")).alias("corrupt_readings"),
+                 F.count_if(ok & (F.col("time_source") == F.lit("broker"))).alias("broker_timed"),
+                 F.count_if(ok & (F.col("time_source") == F.lit("payload"))
+                            & (lag > F.lit(float(delay_seconds)))).alias("delayed"))
+            .orderBy("hour_start"))

@@ -171,3 +171,13 @@ def anomalies_by_location(spark: SparkSession, root: str) -> DataFrame:
 def route_topics(spark: SparkSession, root: str, base: str = GATEWAY_TOPIC) -> DataFrame:
     """Each accepted reading fanned out to its device topic and the shared topic."""
     return route_topics_op(accepted(spark, root), base)
+
+
+def device_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per reporting device: readings, anomalies, critical and injected counts, quality and registration."""
+    return quality.device_health(accepted(spark, root, with_time_source=True), catalog(spark, root))
+
+
+def feed_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker hour: messages, accepted readings, rejections by reason and quality faults."""
+    return quality.feed_quality_by_hour(parsed(spark, root, with_time_source=True))

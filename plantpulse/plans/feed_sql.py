@@ -190,6 +190,33 @@ FROM accepted a JOIN marked m USING (kafka_timestamp, "partition", "offset")
 WHERE a.event_time <= m.high_water - INTERVAL 2 MINUTE
 """
 
+DEVICE_HEALTH_SQL = ACCEPTED_CTE + """
+SELECT f.device_id, count(*) AS readings,
+       count(*) FILTER (WHERE coalesce(temp_breach OR vibration_breach, false)) AS anomalies,
+       count(*) FILTER (WHERE coalesce(temp_breach AND vibration_breach, false)) AS critical,
+       count(*) FILTER (WHERE coalesce(simulated_anomaly, false)) AS injected,
+       count(*) FILTER (WHERE is_corrupt) AS corrupt_readings,
+       count(*) FILTER (WHERE time_source = 'broker') AS broker_timed,
+       count(*) FILTER (WHERE coalesce(temp_breach OR vibration_breach, false)) / count(*) AS anomaly_rate,
+       min(event_time) AS first_seen, max(event_time) AS last_seen,
+       bool_or(c.device_id IS NOT NULL) AS registered
+FROM flagged f LEFT JOIN device_catalog c ON f.device_id = c.device_id
+GROUP BY f.device_id
+"""
+
+FEED_QUALITY_BY_HOUR_SQL = ACCEPTED_CTE + """
+SELECT date_trunc('hour', kafka_timestamp) AS hour_start, count(*) AS messages,
+       count(*) FILTER (WHERE reason IS NULL) AS readings,
+       count(*) FILTER (WHERE reason = 'unparsable') AS unparsable,
+       count(*) FILTER (WHERE reason = 'missing_device_id') AS missing_device_id,
+       count(*) FILTER (WHERE reason = 'device_id_too_long') AS device_id_too_long,
+       count(*) FILTER (WHERE reason IS NULL AND is_corrupt) AS corrupt_readings,
+       count(*) FILTER (WHERE reason IS NULL AND time_source = 'broker') AS broker_timed,
+       count(*) FILTER (WHERE reason IS NULL AND time_source = 'payload'
+                        AND (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 > 120) AS delayed
+FROM parsed GROUP BY 1 ORDER BY 1
+"""
+
 FEED_SQL = {
     "decode_envelope": DECODE_ENVELOPE_SQL,
     "parse_readings": PARSE_READINGS_SQL,
@@ -208,6 +235,8 @@ FEED_SQL = {
     "anomalies_by_location": ANOMALIES_BY_LOCATION_SQL,
     "route_topics": ROUTE_TOPICS_SQL,
     "late_readings": LATE_READINGS_SQL,
+    "device_health": DEVICE_HEALTH_SQL,
+    "feed_quality_by_hour": FEED_QUALITY_BY_HOUR_SQL,
 }
 
 

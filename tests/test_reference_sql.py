@@ -29,6 +29,8 @@ JOBS = {
     "anomalies_by_location": feed.anomalies_by_location,
     "route_topics": feed.route_topics,
     "late_readings": feed.late_readings,
+    "device_health": feed.device_health,
+    "feed_quality_by_hour": feed.feed_quality_by_hour,
     "manifest_rebuild": archive.manifest_rebuild,
     "archive_hour_counts": archive.archive_hour_counts,
     "manifest_reconciliation": archive.manifest_reconciliation,
