@@ -58,7 +58,7 @@ WITH src AS (
 ), timed AS (
   SELECT *,
     CASE WHEN regexp_full_match("timestamp",
-           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-](0[0-9]|1[0-8]):[0-5][0-9])?')
+           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?')
          THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "timestamp"
                             ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS payload_instant
   FROM fields

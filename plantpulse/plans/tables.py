@@ -11,7 +11,7 @@ from plantpulse.schemas import (
 )
 from plantpulse.session import use_utc, work_dir
 from plantpulse.sinks.ids import with_dense_ids
-from plantpulse.sinks.store import BatchTable, batch_label, overwrite_table, upsert
+from plantpulse.sinks.store import BatchTable, batch_label, latest_by_key, overwrite_table, upsert
 from plantpulse.sources.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, read_table
 
 RELATIVE_TOLERANCE = 1e-9
@@ -65,6 +65,16 @@ def anomaly_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
     return overwrite_table(drop_replayed_copies(stored).select(*ANOMALY_TABLE_COLUMNS), path)
 
 
+def one_stored_row_per_key(stored: DataFrame) -> DataFrame:
+    """The stored metrics with one row per window key: the latest stored (then highest id) wins.
+
+    The stored table promises unique ids, not unique keys; this keeps a merge
+    or an audit from multiplying rows should a key be stored twice.
+    """
+    order = F.struct(F.col("ingested_at"), F.col("id"))
+    return latest_by_key(stored.withColumn("_order", order), METRIC_KEY, order="_order").select(*stored.columns)
+
+
 def merge_metrics(stored: DataFrame, computed: DataFrame, path: str) -> DataFrame:
     """Merge computed window metrics into the stored table by window key and write it to ``path``.
 
@@ -72,6 +82,7 @@ def merge_metrics(stored: DataFrame, computed: DataFrame, path: str) -> DataFram
     other stored rows stay as they are; new keys get new ids.
     """
     spark = stored.sparkSession
+    stored = one_stored_row_per_key(stored)
     ids = stored.select(*METRIC_KEY, "id")
     incoming = computed.select(*METRIC_COLUMNS).join(ids, list(METRIC_KEY), "left")
     fresh = incoming.filter(F.col("id").isNull()).drop("id").persist()
@@ -116,6 +127,8 @@ def _agree(a: Column, b: Column) -> Column:
 
 def audit_metrics(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Stored against recomputed metrics for the keys both hold, with ``matches``."""
+    if {"id", "ingested_at"} <= set(stored.columns):
+        stored = one_stored_row_per_key(stored)
     s = stored.select(*METRIC_KEY, *[F.col(c).alias(f"s_{c}") for c in METRIC_VALUES + ("reading_count",)])
     r = recomputed.select(*METRIC_KEY, *[F.col(c).alias(f"r_{c}") for c in METRIC_VALUES + ("reading_count",)])
     j = s.join(r, list(METRIC_KEY), "inner")

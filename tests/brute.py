@@ -36,7 +36,7 @@ def parse_instant(text):
     if off and off != "Z":
         sign = 1 if off[0] == "+" else -1
         hh, mm = int(off[1:3]), int(off[4:6])
-        if hh > 18:
+        if mm > 59 or hh * 60 + mm > 18 * 60:
             return None
         t = t - sign * dt.timedelta(hours=hh, minutes=mm)
     return t
