@@ -1,6 +1,6 @@
 import datetime as dt
 
-from plantpulse.operators.contracts import apply_defaults, validate
+from plantpulse.operators.table_rules import apply_defaults, validate
 from plantpulse.sinks.jdbc import merge_statement, staging_name
 from plantpulse.sources.object_store import bucket_path, object_store_options
 
