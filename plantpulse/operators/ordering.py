@@ -76,13 +76,22 @@ def collapse_copies(readings: DataFrame, order: tuple[str, ...] = ORDER_COLUMNS,
 
 
 def expand_copies(df: DataFrame, copies: str = "copies", chunk: int = COPY_CHUNK) -> DataFrame:
-    """One row per copy, built in chunks of at most ``chunk`` rows per generated array."""
-    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / chunk))))
-    sized = chunks.withColumn(
-        "_n", F.least(F.lit(chunk), F.col(copies) - F.col("_chunk") * F.lit(chunk)).cast("int"))
-    spread = sized.repartition("_chunk", *ORDER_COLUMNS) if chunk > 0 else sized
-    return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_n")))).drop(
-        "_chunk", "_n", "_one")
+    """One row per copy.
+
+    Records with at most ``chunk`` copies expand where they are.  Larger ones
+    are cut into chunks first and the chunks spread over tasks, so no single
+    generated array or task holds a huge copy count; only those rare records
+    are shuffled.
+    """
+    n = F.col(copies)
+    small = df.filter(n <= chunk).withColumn("_one", F.explode(F.array_repeat(F.lit(1), n.cast("int"))))
+    big = df.filter(n > chunk)
+    chunks = big.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))))
+    sized = chunks.withColumn("_n", F.least(F.lit(chunk), n - F.col("_chunk") * F.lit(chunk)).cast("int"))
+    spread = (sized.repartition("_chunk", *ORDER_COLUMNS)
+              .withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_n"))))
+              .drop("_chunk", "_n"))
+    return small.unionByName(spread).drop("_one")
 
 
 def late_readings(readings: DataFrame, delay: str = "2 minutes", num_blocks: int | None = None) -> DataFrame:

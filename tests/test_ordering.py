@@ -57,3 +57,14 @@ def test_copies_count_as_before_each_other(spark):
     assert [r["reading_id"] for r in got] == ["r2", "r2"]
     assert all(r["high_water"] == t0 for r in got)
     assert late_readings(df.filter(F.col("reading_id") == "r1")).count() == 0
+
+
+def test_expand_copies_in_chunks(spark):
+    from plantpulse.operators.ordering import expand_copies
+    t0 = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(t0, 0, 1, 3), (t0, 0, 2, 25), (t0, 1, 1, 1)],
+                               "kafka_timestamp timestamp, partition int, offset long, copies long")
+    out = expand_copies(df, chunk=10)
+    got = {(r["partition"], r["offset"]): r["count"] for r in out.groupBy("partition", "offset").count().collect()}
+    assert got == {(0, 1): 3, (0, 2): 25, (1, 1): 1}
+    assert out.columns == df.columns
