@@ -69,10 +69,16 @@ ARCHIVE_RESULT_COLUMNS = ARCHIVE_RECORD_COLUMNS + ARCHIVE_PARTITIONS
 
 
 def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "full") -> None:
+    """Archive the whole feed: records are range-partitioned on broker time before parsing.
+
+    Each task then parses and writes one contiguous stretch of time, so an
+    hour folder gets few files, and the range sampling reads only the broker
+    time column instead of parsing twice.
+    """
     use_utc(spark)
-    parsed = parse_readings(read_table(spark, root, TELEMETRY_MESSAGES))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_files(parsed, out, batch, num_files=n)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    records = read_table(spark, root, TELEMETRY_MESSAGES).repartitionByRange(n, "timestamp")
+    write_files(parse_readings(records), out, batch)
 
 
 def write_archive(spark: SparkSession, root: str) -> DataFrame:

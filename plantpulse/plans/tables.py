@@ -81,20 +81,18 @@ def merge_metrics(stored: DataFrame, computed: DataFrame, path: str) -> DataFram
     Keys this run computed take the computed row (and keep the stored id);
     other stored rows stay as they are; new keys get new ids.
     """
-    spark = stored.sparkSession
     stored = one_stored_row_per_key(stored)
     ids = stored.select(*METRIC_KEY, "id")
-    incoming = computed.select(*METRIC_COLUMNS).join(ids, list(METRIC_KEY), "left")
-    fresh = incoming.filter(F.col("id").isNull()).drop("id").persist()
-    numbered, _ = with_dense_ids(fresh, _max_id(stored) + 1)
-    known = incoming.filter(F.col("id").isNotNull())
-    now = F.current_timestamp()
-    incoming_rows = known.unionByName(numbered).withColumn("ingested_at", now)
-    cols = ("id",) + METRIC_COLUMNS + ("ingested_at",)
-    merged = upsert(stored, incoming_rows, METRIC_KEY, cols)
-    out = overwrite_table(merged, path)
-    fresh.unpersist()
-    return spark.read.parquet(path) if out is None else out
+    incoming = computed.select(*METRIC_COLUMNS).join(ids, list(METRIC_KEY), "left").persist()
+    try:
+        fresh = incoming.filter(F.col("id").isNull()).drop("id")
+        numbered, _ = with_dense_ids(fresh, _max_id(stored) + 1)
+        known = incoming.filter(F.col("id").isNotNull())
+        incoming_rows = known.unionByName(numbered).withColumn("ingested_at", F.current_timestamp())
+        cols = ("id",) + METRIC_COLUMNS + ("ingested_at",)
+        return overwrite_table(upsert(stored, incoming_rows, METRIC_KEY, cols), path)
+    finally:
+        incoming.unpersist()
 
 
 def metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
