@@ -155,3 +155,15 @@ def test_route_topics(spark):
     for r in rows:
         t = topics[(r["reading_id"], r["raw_payload"])]
         assert "base" in t and "base/" + r["device_id"] in t
+
+
+def test_merge_registry(spark):
+    t = dt.datetime(2024, 1, 1)
+    cols = "device_id string, device_type string, location string, first_seen timestamp, last_seen timestamp, readings long"
+    prev = spark.createDataFrame([("a", "probe", "hall-1", t, t + dt.timedelta(hours=1), 5),
+                                  ("b", "gauge", None, t, t, 1)], cols)
+    cur = spark.createDataFrame([("a", "generic-sensor", "hall-2", t + dt.timedelta(hours=2), t + dt.timedelta(hours=3), 2),
+                                 ("c", "probe", "x", t, t, 1)], cols)
+    got = {r["device_id"]: tuple(r[1:]) for r in registry.merge_registry(prev, cur).collect()}
+    assert got["a"] == ("probe", "hall-2", t, t + dt.timedelta(hours=3), 7)
+    assert got["b"] == ("gauge", None, t, t, 1) and got["c"][4] == 1
