@@ -153,16 +153,48 @@ class BatchTable:
         finally:
             df.unpersist()
 
+    def _snapshot_label(self) -> str | None:
+        names = [n for n in list_names(self.spark, f"{self.path}/_snapshots") if n.startswith("label=")]
+        return max(names)[len("label="):] if names else None
+
     def written(self) -> DataFrame | None:
-        """All batches written so far, with their label in ``_batch``; None before the first.
+        """All rows written so far, with their batch label in ``_batch``; None before the first.
+
+        Batch folders are found by Spark's partition discovery under the table
+        folder (``_commits``, ``_ids`` and ``_snapshots`` hold no batch data and
+        are skipped).  After ``compact`` the newest snapshot stands for every
+        batch up to its label, and only later batches are read (the label
+        filter prunes folders before any file is opened).
+        """
+        has_batches = any(n.startswith(f"{BATCH_COLUMN}=") for n in list_names(self.spark, self.path))
+        snap = self._snapshot_label()
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/_snapshots/label={snap}")
+                         .withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string")))
+        if has_batches:
+            df = self.spark.read.parquet(self.path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
+            parts.append(df.filter(F.col(BATCH_COLUMN) > F.lit(snap)) if snap is not None else df)
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, keys: tuple[str, ...] | None = None) -> str | None:
+        """Write one snapshot of everything written so far; return its label.
 
-        The batch folders are found by Spark's partition discovery under the
-        table folder (``_commits`` and ``_ids`` hold no data and are skipped).
+        With ``keys`` the snapshot keeps only the newest row per key (a keyed
+        table); otherwise every row.  Batch folders stay where they are, so a
+        reader that started earlier is not disturbed.
         """
-        if not any(n.startswith(f"{BATCH_COLUMN}=") for n in list_names(self.spark, self.path)):
+        rows = self.written()
+        if rows is None:
             return None
-        df = self.spark.read.parquet(self.path)
-        return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
+        label = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+        if keys:
+            newest = latest_by_key(rows, keys)
+            rows = newest.withColumn(BATCH_COLUMN, F.lit(label))
+        rows.write.mode("overwrite").parquet(f"{self.path}/_snapshots/label={label}")
+        return label
 
     def read(self, columns: tuple[str, ...]) -> DataFrame:
         """The base rows and every written batch, in ``columns``."""
