@@ -28,11 +28,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "plantpulse", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Start (or reuse) a session with the recommended settings."""
+    """Start (or reuse) a session with the recommended settings.
+
+    The web UI is off unless ``conf`` turns it on: the jobs run unattended.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for k, v in {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
