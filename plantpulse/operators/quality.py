@@ -9,8 +9,9 @@ from plantpulse.functions.time import seconds_between
 from plantpulse.operators.anomalies import flag_breaches, is_anomaly
 from plantpulse.operators.ingest import with_rejection
 
-# Relative rank error of the percentile sketch is 1 / LAG_ACCURACY.
-LAG_ACCURACY = 10_000
+# Relative rank error of the percentile sketch is 1 / LAG_ACCURACY (0.1%, well inside a 1%
+# tolerance), which keeps each per-device sketch small for fleets of many devices.
+LAG_ACCURACY = 1_000
 
 
 def feed_totals(parsed: DataFrame) -> DataFrame:
