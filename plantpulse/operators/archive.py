@@ -45,7 +45,7 @@ def archive_objects(objects: DataFrame) -> DataFrame:
 
 
 def _hour_start(df_year: Column, month: Column, day: Column, hour: Column) -> Column:
-    return F.make_timestamp(df_year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.try_make_timestamp(df_year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def _as_instant(value) -> Column:

@@ -62,7 +62,7 @@ def read_archive_files(spark: SparkSession, root: str, start=None, end=None) ->
     """
     df = spark.read.schema(ARCHIVE_FILE_SCHEMA).options(**_JSON_OPTIONS).json(root)
     if start is not None or end is not None:
-        hour = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
+        hour = F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
                                 F.lit(0), F.lit(0), F.lit("UTC"))
         if start is not None:
             df = df.filter(hour >= F.lit(start).cast("timestamp"))

@@ -117,3 +117,13 @@ def test_write_archive_round_trip(spark, tmp_dir):
     expected = {tuple(r[:4]): r[4] for r in msgs.groupBy(F.year("timestamp"), F.month("timestamp"),
                                                          F.dayofmonth("timestamp"), F.hour("timestamp")).count().collect()}
     assert per_hour == expected
+
+
+def test_hour_range_skips_keys_with_impossible_dates(spark):
+    objs = spark.createDataFrame(
+        [("raw/year=2024/month=13/day=01/hour=00/batch-1-x.json", "b", '{"device_id":"a"}', 17, dt.datetime(2024, 1, 1)),
+         ("raw/year=2024/month=01/day=01/hour=05/batch-2-x.json", "b", '{"device_id":"b"}', 17, dt.datetime(2024, 1, 1))],
+        "object_key string, bucket string, body string, content_length long, last_modified timestamp")
+    got = ar.read_archive(objs, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)).collect()
+    assert [r["device_id"] for r in got] == ["b"]
+    assert ar.read_archive(objs).count() == 2
