@@ -245,7 +245,7 @@ def _window_sql(seconds: int, label: str, slide: int | None = None) -> str:
     step = (slide or seconds) * 1_000_000
     starts = (f"SELECT *, epoch_us(event_time) - ((epoch_us(event_time) % {step}) + {step}) % {step} AS s0 "
               "FROM accepted")
-    expand = f"SELECT *, s0 - k * {step} AS s FROM ({starts}), range(0, {seconds // (slide or seconds)}) t(k)"
+    expand = f"SELECT *, s0 - unnest(range(0, {seconds // (slide or seconds)})) * {step} AS s FROM ({starts})"
     return f"""
 SELECT device_id, make_timestamp(s)::TIMESTAMPTZ AS window_start, make_timestamp(s + {width})::TIMESTAMPTZ AS window_end,
        '{label}' AS window_duration,
