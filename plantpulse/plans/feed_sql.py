@@ -245,15 +245,17 @@ def _window_sql(seconds: int, label: str, slide: int | None = None) -> str:
     step = (slide or seconds) * 1_000_000
     starts = (f"SELECT *, epoch_us(event_time) - ((epoch_us(event_time) % {step}) + {step}) % {step} AS s0 "
               "FROM accepted")
+    slide_col = f", '{slide} seconds' AS window_slide" if slide else ""
     expand = f"SELECT *, s0 - unnest(range(0, {seconds // (slide or seconds)})) * {step} AS s FROM ({starts})"
     return f"""
 SELECT device_id, make_timestamp(s)::TIMESTAMPTZ AS window_start, make_timestamp(s + {width})::TIMESTAMPTZ AS window_end,
        '{label}' AS window_duration,
        avg(temperature) AS avg_temperature, max(temperature) AS max_temperature, min(temperature) AS min_temperature,
        avg(humidity) AS avg_humidity, avg(pressure) AS avg_pressure, avg(vibration) AS avg_vibration,
-       max(vibration) AS max_vibration, count(*) AS reading_count
+       max(vibration) AS max_vibration, count(*) AS reading_count{slide_col}
 FROM ({expand}) GROUP BY device_id, s"""
 
 
 WINDOW_METRICS_30S_SQL = ACCEPTED_CTE + _window_sql(30, "30 seconds")
 WINDOW_METRICS_1M_SQL = ACCEPTED_CTE + _window_sql(60, "1 minute")
+WINDOW_METRICS_SLIDING_SQL = ACCEPTED_CTE + _window_sql(60, "1 minute", 30)

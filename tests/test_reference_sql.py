@@ -69,7 +69,8 @@ def test_job_equals_reference_sql(spark, con, name):
 
 
 @pytest.mark.parametrize("sql,job", [(feed_sql.WINDOW_METRICS_30S_SQL, feed.window_metrics_30s),
-                                     (feed_sql.WINDOW_METRICS_1M_SQL, feed.window_metrics_1m)])
+                                     (feed_sql.WINDOW_METRICS_1M_SQL, feed.window_metrics_1m),
+                                     (feed_sql.WINDOW_METRICS_SLIDING_SQL, feed.window_metrics_sliding)])
 def test_windows_equal_reference_sql_within_rounding(spark, con, sql, job):
     expected = {canon(r, 6)[:4]: canon(r, 6) for r in con.execute(sql).fetchall()}
     got = {canon(r, 6)[:4]: canon(r, 6) for r in job(spark, data_path("odd")).collect()}
