@@ -68,7 +68,7 @@ def archive_replay_publish(spark: SparkSession, root: str, topic: str = BROKER_T
 ARCHIVE_RESULT_COLUMNS = ARCHIVE_RECORD_COLUMNS + ARCHIVE_PARTITIONS
 
 
-def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "full") -> None:
+def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "full") -> list[str]:
     """Archive the whole feed: records are range-partitioned on broker time before parsing.
 
     Each task then parses and writes one contiguous stretch of time, so an
@@ -77,8 +77,10 @@ def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "
     """
     use_utc(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    records = read_table(spark, root, TELEMETRY_MESSAGES).repartitionByRange(n, "timestamp")
-    write_files(parse_readings(records), out, batch)
+    table = read_table(spark, root, TELEMETRY_MESSAGES)
+    records = table.repartitionByRange(n, "timestamp")
+    return write_files(parse_readings(records), out, batch,
+                       hours_of=table.select(F.col("timestamp").alias("kafka_timestamp")))
 
 
 def write_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +94,7 @@ def archive_manifest(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKE
     """Archive the feed, record one manifest row per file, and sum the manifest per hour."""
     base = work_dir(spark, "archive")
     out = base + "/raw"
-    _write_feed_archive(spark, root, out)
-    manifest = batch_manifest(spark, out, "full", 0, bucket)
+    folders = _write_feed_archive(spark, root, out)
+    manifest = batch_manifest(spark, out, "full", 0, bucket, folders=folders)
     manifest.write.mode("overwrite").parquet(base + "/batch_manifest")
     return manifest_by_hour(spark.read.parquet(base + "/batch_manifest"))

@@ -39,12 +39,17 @@ def archive_records(parsed: DataFrame) -> DataFrame:
     return with_archive_partition(parsed.select(*ARCHIVE_RECORD_COLUMNS))
 
 
-def write_archive(parsed: DataFrame, root: str, batch: str, num_files: int | None = None) -> None:
-    """Write parsed readings under ``root/year=/month=/day=/hour=/batch=<batch>/``.
-
-    Rows are range-partitioned on broker time first, so each task writes a
-    contiguous stretch of time (few files per hour, balanced even when one
-    hour is busy).  Only the folders of this batch are replaced.
+def write_archive(parsed: DataFrame, root: str, batch: str, num_files: int | None = None,
+                  hours_of: DataFrame | None = None) -> list[str]:
+    """Write parsed readings under ``root/year=/month=/day=/hour=/batch=<batch>/``; return the folders written.
+
+    With ``num_files`` rows are range-partitioned on broker time first, so
+    each task writes a contiguous stretch of time (few files per hour,
+    balanced even when one hour is busy).  Only the folders of this batch are
+    replaced.  The folders are listed from the batch's distinct hours (one
+    small row per hour), so the manifest can read just them; ``hours_of`` is
+    a cheaper DataFrame with the same broker times to take them from (only
+    its ``kafka_timestamp`` is read).
     """
     records = archive_records(parsed).withColumn(BATCH_FOLDER, F.lit(batch))
     if num_files:
@@ -52,6 +57,11 @@ def write_archive(parsed: DataFrame, root: str, batch: str, num_files: int | Non
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*ARCHIVE_PARTITIONS, BATCH_FOLDER)
      .options(**_JSON_OPTIONS).json(root))
+    source = hours_of if hours_of is not None else parsed
+    hours = with_archive_partition(source.select("kafka_timestamp")).select(*ARCHIVE_PARTITIONS).distinct().collect()
+    base = root.rstrip("/")
+    return [f"{base}/year={h['year']}/month={h['month']}/day={h['day']}/hour={h['hour']}/{BATCH_FOLDER}={batch}"
+            for h in hours]
 
 
 def read_archive_files(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -72,13 +82,18 @@ def read_archive_files(spark: SparkSession, root: str, start=None, end=None) ->
 
 
 def batch_manifest(spark: SparkSession, root: str, batch: str, batch_id: int, bucket: str,
-                   prefix: str = "raw") -> DataFrame:
+                   prefix: str = "raw", folders: list[str] | None = None) -> DataFrame:
     """One manifest row per file of ``batch``, counted from the files themselves.
 
+    ``folders`` (as ``write_archive`` returns them) limits the listing to the
+    batch's own folders; without it the whole archive is listed and filtered.
     ``s3_key`` is the file path under ``root`` with ``prefix`` in front.
     """
-    files = (spark.read.text(root).filter(F.col(BATCH_FOLDER) == F.lit(batch))
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    if folders:
+        files = spark.read.option("basePath", root).text(list(folders))
+    else:
+        files = spark.read.text(root).filter(F.col(BATCH_FOLDER) == F.lit(batch))
+    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     counts = files.groupBy("path").agg(F.count_if(F.col("value") != F.lit("")).alias("record_count"))
     rel = F.regexp_extract(F.col("path"), r"(year=[0-9]+/.*)$", 1)
     return counts.select(

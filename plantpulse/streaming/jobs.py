@@ -143,8 +143,8 @@ def start_archive_stream(source: DataFrame, archive_root: str, manifest_path: st
             if batch.isEmpty():
                 return
             label = batch_label(run, batch_id)
-            write_archive(batch, archive_root, label)
-            files = batch_manifest(spark, archive_root, label, batch_id, bucket, prefix)
+            folders = write_archive(batch, archive_root, label)
+            files = batch_manifest(spark, archive_root, label, batch_id, bucket, prefix, folders)
             manifest.write_batch(files, label, stamp_time=None)
         finally:
             batch.unpersist()
