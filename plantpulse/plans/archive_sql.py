@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the archive jobs over ``archive_objects`` and ``batch_manifest``."""
 
+from plantpulse.plans.feed_sql import iso_instant_sql, parse_ctes
+
 ARCHIVE_OBJECTS_CTE = """
 WITH objs AS (
   SELECT *,
@@ -42,7 +44,38 @@ SELECT coalesce(m.s3_bucket, o.s3_bucket) AS s3_bucket, coalesce(m.s3_key, o.s3_
 FROM m FULL OUTER JOIN o ON m.s3_bucket = o.s3_bucket AND m.s3_key = o.s3_key
 """
 
+ARCHIVE_LINES_CTE = ARCHIVE_OBJECTS_CTE + f"""
+, split AS (
+  SELECT object_key, batch_id, year, month, day, hour,
+         unnest(string_split(body, chr(10))) AS raw_payload,
+         unnest(generate_series(1, len(string_split(body, chr(10))))) AS line_number
+  FROM objs
+), src AS (
+  SELECT * FROM split WHERE raw_payload <> ''
+), {parse_ctes("src", "object_key, line_number, batch_id, year, month, day, hour",
+               ("kafka_timestamp", "event_time"))}, records AS (
+  SELECT object_key, line_number::BIGINT AS line_number, device_id, device_type, location, "timestamp",
+         temperature, humidity, pressure, vibration, simulated_anomaly, reading_id,
+         {iso_instant_sql("kafka_timestamp")} AS kafka_timestamp, {iso_instant_sql("event_time")} AS event_time,
+         batch_id, year, month, day, hour, is_corrupt
+  FROM fields
+), accepted_records AS (
+  SELECT * FROM records WHERE device_id IS NOT NULL AND device_id <> '' AND length(device_id) <= 64
+)
+"""
+
+READ_ARCHIVE_SQL = ARCHIVE_LINES_CTE + "SELECT * FROM records"
+
+ARCHIVE_BACKFILL_ANOMALIES_SQL = ARCHIVE_LINES_CTE + """
+SELECT device_id, event_time AS event_timestamp, temperature, humidity, pressure, vibration,
+       'ANOMALY_DETECTED' AS anomaly_type, 85.0::DOUBLE AS temp_threshold, 90.0::DOUBLE AS vibration_threshold,
+       CASE WHEN coalesce(temperature > 85.0 AND vibration > 90.0, false) THEN 'CRITICAL' ELSE 'HIGH' END AS severity
+FROM accepted_records WHERE coalesce(temperature > 85.0 OR vibration > 90.0, false)
+"""
+
 ARCHIVE_SQL = {
+    "read_archive": READ_ARCHIVE_SQL,
+    "archive_backfill_anomalies": ARCHIVE_BACKFILL_ANOMALIES_SQL,
     "manifest_rebuild": MANIFEST_REBUILD_SQL,
     "archive_hour_counts": ARCHIVE_HOUR_COUNTS_SQL,
     "manifest_reconciliation": MANIFEST_RECONCILIATION_SQL,

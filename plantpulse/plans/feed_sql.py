@@ -13,15 +13,15 @@ _TEXT_FIELDS = ("device_id", "device_type", "location", "timestamp", "reading_id
 _DOUBLE_FIELDS = ("temperature", "humidity", "pressure", "vibration")
 
 
-def _types() -> str:
-    names = _TEXT_FIELDS + _DOUBLE_FIELDS + ("simulated_anomaly",)
+def _types(extra_text: tuple[str, ...] = ()) -> str:
+    names = _TEXT_FIELDS + extra_text + _DOUBLE_FIELDS + ("simulated_anomaly",)
     return ",\n    ".join(
         f"CASE WHEN is_object THEN json_type(raw_payload, '$.{n}') END AS t_{n}" for n in names)
 
 
-def _values() -> str:
+def _values(extra_text: tuple[str, ...] = ()) -> str:
     parts = []
-    for n in _TEXT_FIELDS:
+    for n in _TEXT_FIELDS + extra_text:
         parts.append(
             f"CASE WHEN t_{n} = 'VARCHAR' THEN json_extract_string(raw_payload, '$.{n}') "
             f"WHEN t_{n} IS NULL OR t_{n} = 'NULL' THEN NULL "
@@ -39,28 +39,43 @@ def _values() -> str:
     return ",\n    ".join(parts)
 
 
-ACCEPTED_CTE = f"""
-WITH src AS (
-  SELECT decode(value) AS raw_payload, "timestamp" AS kafka_timestamp, "partition", "offset"
-  FROM telemetry_messages
-), obj AS (
+ISO_PATTERN = ("[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?"
+               "(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?")
+
+
+def iso_instant_sql(col: str) -> str:
+    """ISO 8601 text to TIMESTAMPTZ: offset honoured, none meaning UTC, anything else null."""
+    return (f"CASE WHEN regexp_full_match({col}, '{ISO_PATTERN}') "
+            f"THEN try_cast(CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {col} "
+            f"ELSE {col} || 'Z' END AS TIMESTAMPTZ) END")
+
+
+def parse_ctes(source: str, keep: str, extra_text: tuple[str, ...] = ()) -> str:
+    """CTEs ``obj``, ``typed`` and ``fields`` parsing ``raw_payload`` of CTE ``source``.
+
+    ``keep`` lists the source columns carried through.
+    """
+    return f"""obj AS (
   SELECT *, CASE WHEN raw_payload IS NOT NULL AND json_valid(raw_payload)
                  THEN json_type(raw_payload) = 'OBJECT' ELSE false END AS is_object
-  FROM src
+  FROM {source}
 ), typed AS (
   SELECT *,
-    {_types()}
+    {_types(extra_text)}
   FROM obj
 ), fields AS (
-  SELECT raw_payload, kafka_timestamp, "partition", "offset", is_object,
-    {_values()}
+  SELECT raw_payload, {keep}, is_object,
+    {_values(extra_text)}
   FROM typed
-), timed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match("timestamp",
-           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?')
-         THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "timestamp"
-                            ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS payload_instant
+)"""
+
+
+ACCEPTED_CTE = f"""
+WITH src AS (
+  SELECT decode(value) AS raw_payload, "timestamp" AS kafka_timestamp, "partition", "offset"
+  FROM telemetry_messages
+), {parse_ctes("src", 'kafka_timestamp, "partition", "offset"')}, timed AS (
+  SELECT *, {iso_instant_sql('"timestamp"')} AS payload_instant
   FROM fields
 ), parsed AS (
   SELECT device_id, device_type, location, "timestamp", temperature, humidity, pressure, vibration,
