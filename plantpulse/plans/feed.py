@@ -55,7 +55,8 @@ def detected(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Payload text and broker time of every record."""
-    return ingest.decode_envelope(messages(spark, root))
+    use_utc(spark)
+    return ingest.decode_envelope(read_table(spark, root, TELEMETRY_MESSAGES))
 
 
 def parse_readings(spark: SparkSession, root: str) -> DataFrame:
