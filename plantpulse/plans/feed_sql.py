@@ -232,6 +232,14 @@ SELECT date_trunc('hour', kafka_timestamp) AS hour_start, count(*) AS messages,
 FROM parsed GROUP BY 1 ORDER BY 1
 """
 
+ARCHIVED_FEED_SQL = ACCEPTED_CTE + """
+SELECT device_id, device_type, location, "timestamp", temperature, humidity, pressure, vibration,
+       simulated_anomaly, reading_id, raw_payload, kafka_timestamp, event_time,
+       year(kafka_timestamp)::INTEGER AS year, month(kafka_timestamp)::INTEGER AS month,
+       day(kafka_timestamp)::INTEGER AS day, hour(kafka_timestamp)::INTEGER AS hour
+FROM parsed
+"""
+
 FEED_SQL = {
     "decode_envelope": DECODE_ENVELOPE_SQL,
     "parse_readings": PARSE_READINGS_SQL,

@@ -54,6 +54,15 @@ FROM batch_manifest ORDER BY written_at DESC, s3_key, id LIMIT 20
 """
 
 
+ANOMALY_REPLAY_DEDUP_SQL = """
+SELECT * FROM anomaly_events
+QUALIFY row_number() OVER (
+  PARTITION BY device_id, event_timestamp, temperature, humidity, pressure, vibration,
+               anomaly_type, temp_threshold, vibration_threshold, severity
+  ORDER BY id) = 1
+"""
+
+
 def _anomalies(spark, root):
     use_utc(spark)
     return read_table(spark, root, ANOMALY_EVENTS)

@@ -6,10 +6,10 @@ import math
 import duckdb
 import pytest
 
-from plantpulse.plans import archive, archive_sql, feed, feed_sql
+from plantpulse.plans import archive, archive_sql, feed, feed_sql, stored, tables
 from tests.conftest import data_path
 
-TABLES = ("telemetry_messages", "device_catalog", "archive_objects", "batch_manifest")
+TABLES = ("telemetry_messages", "device_catalog", "archive_objects", "batch_manifest", "anomaly_events")
 
 JOBS = {
     "decode_envelope": feed.decode_envelope,
@@ -36,8 +36,11 @@ JOBS = {
     "archive_backfill_anomalies": archive.archive_backfill_anomalies,
     "archive_hour_counts": archive.archive_hour_counts,
     "manifest_reconciliation": archive.manifest_reconciliation,
+    "write_archive": archive.write_archive,
+    "anomaly_replay_dedup": tables.anomaly_replay_dedup,
 }
-SQL = {**feed_sql.FEED_SQL, **archive_sql.ARCHIVE_SQL}
+SQL = {**feed_sql.FEED_SQL, **archive_sql.ARCHIVE_SQL,
+       "write_archive": feed_sql.ARCHIVED_FEED_SQL, "anomaly_replay_dedup": stored.ANOMALY_REPLAY_DEDUP_SQL}
 
 
 @pytest.fixture(scope="module")
