@@ -103,3 +103,12 @@ def anomalies_by_hour(anomalies: DataFrame) -> DataFrame:
     return (anomalies.groupBy(F.date_trunc("hour", "event_timestamp").alias("hour_start"), "severity")
             .agg(F.count(F.lit(1)).alias("anomalies"), F.countDistinct("device_id").alias("devices"))
             .orderBy("hour_start", "severity"))
+
+
+def anomaly_severity_trend(anomalies: DataFrame) -> DataFrame:
+    """Per device and UTC hour: anomalies, critical ones and their share, to spot devices that degrade."""
+    return (anomalies.groupBy("device_id", F.date_trunc("hour", "event_timestamp").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("anomalies"),
+                 F.count_if(F.col("severity") == F.lit(SEVERITY_CRITICAL)).alias("critical"))
+            .withColumn("critical_share", F.col("critical") / F.col("anomalies"))
+            .orderBy("device_id", "hour_start"))

@@ -182,3 +182,8 @@ def device_health(spark: SparkSession, root: str) -> DataFrame:
 def feed_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per broker hour: messages, accepted readings, rejections by reason and quality faults."""
     return quality.feed_quality_by_hour(parsed(spark, root, with_time_source=True))
+
+
+def anomaly_severity_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Breaches detected in the feed per device and hour, with the share that is critical."""
+    return reports.anomaly_severity_trend(detected(spark, root))

@@ -240,6 +240,13 @@ SELECT device_id, device_type, location, "timestamp", temperature, humidity, pre
 FROM parsed
 """
 
+ANOMALY_SEVERITY_TREND_SQL = ACCEPTED_CTE + """
+SELECT device_id, date_trunc('hour', event_timestamp) AS hour_start, count(*) AS anomalies,
+       count(*) FILTER (WHERE severity = 'CRITICAL') AS critical,
+       count(*) FILTER (WHERE severity = 'CRITICAL') / count(*) AS critical_share
+FROM anomalies GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 FEED_SQL = {
     "decode_envelope": DECODE_ENVELOPE_SQL,
     "parse_readings": PARSE_READINGS_SQL,
@@ -260,6 +267,7 @@ FEED_SQL = {
     "late_readings": LATE_READINGS_SQL,
     "device_health": DEVICE_HEALTH_SQL,
     "feed_quality_by_hour": FEED_QUALITY_BY_HOUR_SQL,
+    "anomaly_severity_trend": ANOMALY_SEVERITY_TREND_SQL,
 }
 
 

@@ -31,6 +31,7 @@ JOBS = {
     "late_readings": feed.late_readings,
     "device_health": feed.device_health,
     "feed_quality_by_hour": feed.feed_quality_by_hour,
+    "anomaly_severity_trend": feed.anomaly_severity_trend,
     "manifest_rebuild": archive.manifest_rebuild,
     "read_archive": archive.read_archive,
     "archive_backfill_anomalies": archive.archive_backfill_anomalies,
