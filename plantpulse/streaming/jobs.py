@@ -15,6 +15,7 @@ windowed job dropped as late.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from plantpulse.sinks.store import BATCH_COLUMN, BatchTable, batch_label, latest
 
 QUARANTINE_COLUMNS = ("partition", "offset", "kafka_timestamp", "raw_payload", "reason")
 
+log = logging.getLogger("plantpulse.streaming")
+
 
 def _start(df: DataFrame, name: str, writer, checkpoint: str, trigger: dict | None,
            mode: str = "append") -> StreamingQuery:
@@ -87,6 +90,7 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
     emitted update is also appended to a changelog with its batch and job.
     """
     spark = source.sparkSession
+    track_late_rows(spark)
     run = next_run(spark, checkpoint)
     query = name or f"metrics_{duration.replace(' ', '_')}"
     table = BatchTable(spark, table_path)
@@ -216,6 +220,8 @@ class LateRowCounter(StreamingQueryListener):
         with self._lock:
             self.dropped[p.name] = self.dropped.get(p.name, 0) + n
             self.seen[p.name] = self.seen.get(p.name, 0) + int(p.numInputRows or 0)
+        if n:
+            log.warning("stream %s dropped %d late rows in micro-batch %s", p.name, n, p.batchId)
 
     def onQueryIdle(self, event):
         pass
@@ -224,6 +230,18 @@ class LateRowCounter(StreamingQueryListener):
         pass
 
 
+_TRACKERS: dict[int, LateRowCounter] = {}
+
+
+def track_late_rows(spark: SparkSession) -> LateRowCounter:
+    """The session's counter of late rows, attached on first use (one per session)."""
+    key = id(spark)
+    if key not in _TRACKERS:
+        _TRACKERS[key] = LateRowCounter()
+        spark.streams.addListener(_TRACKERS[key])
+    return _TRACKERS[key]
+
+
 def dropped_rows(query: StreamingQuery) -> int:
     """Rows a query dropped as late, over its retained progress reports.
 
