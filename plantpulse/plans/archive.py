@@ -83,18 +83,27 @@ def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "
                        hours_of=table.select(F.col("timestamp").alias("kafka_timestamp")))
 
 
+def archive_feed(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET) -> tuple[str, str]:
+    """Archive every record of the feed, then record one manifest row per file.
+
+    The manifest is written only after the archive write succeeded, from the
+    files themselves.  Returns the archive and manifest folders.
+    """
+    base = work_dir(spark, "archive")
+    out = base + "/raw"
+    folders = _write_feed_archive(spark, root, out)
+    batch_manifest(spark, out, "full", 0, bucket, folders=folders).write.mode("overwrite").parquet(
+        base + "/batch_manifest")
+    return out, base + "/batch_manifest"
+
+
 def write_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every record of the feed as hourly NDJSON and read the archive back."""
-    out = work_dir(spark, "archive") + "/raw"
-    _write_feed_archive(spark, root, out)
+    """Archive every record of the feed as hourly NDJSON (with its manifest) and read the archive back."""
+    out, _ = archive_feed(spark, root)
     return read_archive_files(spark, out).select(*ARCHIVE_RESULT_COLUMNS)
 
 
 def archive_manifest(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Archive the feed, record one manifest row per file, and sum the manifest per hour."""
-    base = work_dir(spark, "archive")
-    out = base + "/raw"
-    folders = _write_feed_archive(spark, root, out)
-    manifest = batch_manifest(spark, out, "full", 0, bucket, folders=folders)
-    manifest.write.mode("overwrite").parquet(base + "/batch_manifest")
-    return manifest_by_hour(spark.read.parquet(base + "/batch_manifest"))
+    _, manifest = archive_feed(spark, root, bucket)
+    return manifest_by_hour(spark.read.parquet(manifest))
