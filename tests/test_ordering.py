@@ -68,3 +68,31 @@ def test_expand_copies_in_chunks(spark):
     got = {(r["partition"], r["offset"]): r["count"] for r in out.groupBy("partition", "offset").count().collect()}
     assert got == {(0, 1): 3, (0, 2): 25, (1, 1): 1}
     assert out.columns == df.columns
+
+
+def test_late_readings_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    record = st.tuples(st.integers(0, 5), st.integers(0, 2), st.integers(0, 30), st.integers(-600, 3000),
+                       st.integers(1, 3))
+    cases = []
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(record, min_size=1, max_size=25, unique_by=lambda r: (r[1], r[2])))
+    def collect(records):
+        cases.append(records)
+
+    collect()
+    t0 = dt.datetime(2024, 1, 1)
+    for n, records in enumerate(cases):
+        rows = []
+        for ts, part, off, et, copies in records:
+            for _ in range(copies):
+                rows.append({"device_id": f"d{part}", "reading_id": f"r{part}-{off}",
+                             "event_time": t0 + dt.timedelta(seconds=et),
+                             "kafka_timestamp": t0 + dt.timedelta(seconds=ts), "partition": part, "offset": off})
+        df = spark.createDataFrame(rows, "device_id string, reading_id string, event_time timestamp, "
+                                         "kafka_timestamp timestamp, partition int, offset long")
+        got = sorted([tuple(r[:5]) for r in late_readings(df, num_blocks=1 + n % 4).collect()], key=repr)
+        assert got == brute_late(rows), records
