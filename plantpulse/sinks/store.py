@@ -128,7 +128,11 @@ class BatchTable:
     def write_batch(self, df: DataFrame, label: str, stamp_time: str | None = "ingested_at") -> int:
         """Write ``df`` as batch ``label``, replacing an earlier write of the same label.
 
-        Returns the rows written; an empty batch writes nothing.
+        Ids are reserved before any data is written (the next-id marker moves
+        first), so a crash at any point leaves at most a gap in the ids, never
+        two rows with one id.  A replay of a committed batch with the same
+        row count reuses its ids.  Returns the rows written; an empty batch
+        writes nothing.
         """
         df = df.persist()
         try:
@@ -136,19 +140,22 @@ class BatchTable:
                 return 0
             out = df
             rows = None
+            first = 0
             if self.id_column:
                 done = self._committed(label)
                 first = done["first_id"] if done else self._next_id()
                 out, rows = with_dense_ids(out, first, self.id_column)
+                if done and done.get("rows") != rows:
+                    first = self._next_id()
+                    out, rows = with_dense_ids(df, first, self.id_column)
+                self._advance_ids(first + rows)
             if stamp_time and stamp_time not in out.columns:
                 out = out.withColumn(stamp_time, F.current_timestamp())
             out.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={label}")
             if rows is None:
                 rows = self.spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={label}").count()
             write_text(self.spark, self._commit_path(label),
-                       json.dumps({"label": label, "first_id": first if self.id_column else 0, "rows": rows}))
-            if self.id_column:
-                self._advance_ids(first + rows)
+                       json.dumps({"label": label, "first_id": first, "rows": rows}))
             return rows
         finally:
             df.unpersist()
