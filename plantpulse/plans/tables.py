@@ -103,14 +103,21 @@ def metrics_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge_metrics(stored, feed.metrics_all_durations(spark, root), path).select(*METRIC_COLUMNS)
 
 
+def export_metrics(metrics: DataFrame, path: str) -> DataFrame:
+    """Write window metrics as Parquet partitioned by window duration; a rerun replaces its durations.
+
+    Returns the dataset read back, with ``window_duration`` as the folder's text.
+    """
+    (metrics.select(*METRIC_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_duration").parquet(path))
+    back = metrics.sparkSession.read.option("basePath", path).parquet(path)
+    return back.withColumn("window_duration", F.col("window_duration").cast("string")).select(*METRIC_COLUMNS)
+
+
 def processed_metrics_export(spark: SparkSession, root: str) -> DataFrame:
     """Window metrics stored as Parquet partitioned by window duration, read back."""
     path = work_dir(spark, "processed") + "/processed/metrics"
-    metrics = feed.metrics_all_durations(spark, root)
-    metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("window_duration").parquet(path)
-    back = spark.read.option("basePath", path).parquet(path)
-    return back.withColumn("window_duration", F.col("window_duration").cast("string")).select(*METRIC_COLUMNS)
+    return export_metrics(feed.metrics_all_durations(spark, root), path)
 
 
 def _agree(a: Column, b: Column) -> Column:
