@@ -32,3 +32,11 @@ def test_scans_read_only_needed_columns(spark):
     plan = physical(feed.silent_devices(spark, data_path("odd")))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert "struct<value:binary>" in schemas
+
+
+def test_spread_only_shuffles_small_scans(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert feed.spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert feed.spread(narrow).rdd.getNumPartitions() == cores
