@@ -36,6 +36,8 @@ def start_service(spark: SparkSession, settings: TelemetrySettings,
     if not (settings.archive_root and settings.store_root and settings.checkpoint_root):
         raise ValueError("archive_root, store_root and checkpoint_root must be set")
     make = source or kafka_source(settings)
+    # Forget queries that ended earlier in this session, so waiting sees only these jobs.
+    spark.streams.resetTerminated()
     store = settings.store_root.rstrip("/")
     ckpt = settings.checkpoint_root.rstrip("/")
     queries = {
