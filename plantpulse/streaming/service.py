@@ -81,3 +81,13 @@ def run_service(spark: SparkSession, settings: TelemetrySettings | None = None,
     """Run the service with settings from the environment until any job stops."""
     settings = settings or TelemetrySettings.from_env()
     await_any(spark, start_service(spark, settings, source))
+
+
+def main() -> None:
+    """Run the service: ``python -m plantpulse.streaming.service`` with ``PLANTPULSE_*`` settings."""
+    from plantpulse.session import build_session
+    run_service(build_session("plantpulse-service"))
+
+
+if __name__ == "__main__":
+    main()
