@@ -88,6 +88,11 @@ def rejection_reason(df: DataFrame) -> Column:
 
 
 def with_rejection(parsed: DataFrame) -> DataFrame:
+    """``parse_readings`` output with ``reason``; a stored parse that already has it is left as it is."""
+    if "reason" in parsed.columns:
+        return parsed
+    if "_not_object" not in parsed.columns:
+        raise ValueError("needs the output of parse_readings, or a stored copy of with_rejection(...)")
     return parsed.withColumn("reason", rejection_reason(parsed))
 
 
@@ -101,6 +106,11 @@ def accepted_readings(parsed: DataFrame) -> DataFrame:
     return with_rejection(parsed).filter(F.col("reason").isNull()).drop("reason", "_not_object")
 
 
+def stored_form(parsed: DataFrame) -> DataFrame:
+    """The parse with ``reason`` and without helper columns, ready to store once and reuse."""
+    return with_rejection(parsed).drop("_not_object")
+
+
 def split_rejected(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)``: two complementary filters over one parse."""
     return accepted_readings(parsed), rejected_readings(parsed)
