@@ -127,3 +127,26 @@ def test_hour_range_skips_keys_with_impossible_dates(spark):
     got = ar.read_archive(objs, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)).collect()
     assert [r["device_id"] for r in got] == ["b"]
     assert ar.read_archive(objs).count() == 2
+
+
+def test_replay_publish_round_trip(spark):
+    import json
+    records = ar.read_archive(objects(spark)).filter(F.col("device_id").isNotNull()).collect()
+    msgs = archive_plans.archive_replay_publish(spark, data_path("odd"), topic="replay").collect()
+    assert len(msgs) == len(records)
+
+    def as_key(obj):
+        return tuple(repr(obj[f]) if not isinstance(obj[f], float) or obj[f] == obj[f] else "nan"
+                     for f in brute.FIELDS if f != "timestamp")
+
+    published = []
+    for m in msgs:
+        obj = json.loads(m["value"].decode("utf-8"))
+        assert m["topic"] == "replay"
+        assert m["key"] == (obj["device_id"].encode("utf-8") if obj["device_id"] else None)
+        published.append((as_key(obj), obj["timestamp"]))
+    expected = []
+    for r in records:
+        ts = r["event_time"].strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "+00:00" if r["event_time"] else None
+        expected.append((as_key(r.asDict()), ts))
+    assert sorted(published, key=repr) == sorted(expected, key=repr)
