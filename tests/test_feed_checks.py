@@ -167,3 +167,17 @@ def test_merge_registry(spark):
     got = {r["device_id"]: tuple(r[1:]) for r in registry.merge_registry(prev, cur).collect()}
     assert got["a"] == ("probe", "hall-2", t, t + dt.timedelta(hours=3), 7)
     assert got["b"] == ("gauge", None, t, t, 1) and got["c"][4] == 1
+
+
+def test_enriched_metrics_keep_every_window_once(spark):
+    from plantpulse.plans import feed as feed_jobs
+    root = data_path("odd")
+    enriched = feed_jobs.enriched_metrics(spark, root).collect()
+    base = feed_jobs.metrics_all_durations(spark, root).collect()
+    keys = [tuple(r[:4]) for r in enriched]
+    assert len(keys) == len(set(keys)) == len(base)
+    cat_rows = {r["device_id"]: r for r in catalog(spark).collect()}
+    for r in enriched:
+        c = cat_rows.get(r["device_id"])
+        assert r["registered"] == (c is not None)
+        assert (r["device_type"], r["location"]) == ((c["device_type"], c["location"]) if c else (None, None))
