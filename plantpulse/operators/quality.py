@@ -117,3 +117,32 @@ def feed_quality_by_hour(parsed: DataFrame, delay_seconds: int = 120) -> DataFra
                  F.count_if(ok & (F.col("time_source") == F.lit("payload"))
                             & (lag > F.lit(float(delay_seconds)))).alias("delayed"))
             .orderBy("hour_start"))
+
+
+def silence_gaps(readings: DataFrame, min_gap_seconds: int = 300, bucket_seconds: int = 3600) -> DataFrame:
+    """Per device, stretches longer than ``min_gap_seconds`` between consecutive event times.
+
+    Each device's readings are cut into event-time buckets (an hour by
+    default).  Gaps inside a bucket come from a window over that bucket
+    alone; gaps across buckets come from a second window over the buckets'
+    first and last times, one row per device and bucket.  A device sending
+    most of the feed is therefore spread over many tasks, never one.
+    """
+    from pyspark.sql import Window
+
+    from plantpulse.functions.time import epoch_bucket_start
+
+    times = (readings.filter(F.col("event_time").isNotNull())
+             .select("device_id", "event_time").distinct()
+             .withColumn("_bucket", epoch_bucket_start(F.col("event_time"), bucket_seconds)))
+    inside = Window.partitionBy("device_id", "_bucket").orderBy("event_time")
+    within = (times.withColumn("gap_start", F.lag("event_time").over(inside))
+              .filter(F.col("gap_start").isNotNull())
+              .select("device_id", "gap_start", F.col("event_time").alias("gap_end")))
+    bounds = times.groupBy("device_id", "_bucket").agg(F.min("event_time").alias("first"),
+                                                       F.max("event_time").alias("last"))
+    across = (bounds.withColumn("gap_start", F.lag("last").over(Window.partitionBy("device_id").orderBy("_bucket")))
+              .filter(F.col("gap_start").isNotNull())
+              .select("device_id", "gap_start", F.col("first").alias("gap_end")))
+    gaps = within.unionByName(across).withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
+    return gaps.filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds))).orderBy("device_id", "gap_start")

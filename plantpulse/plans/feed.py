@@ -187,3 +187,8 @@ def feed_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_severity_trend(spark: SparkSession, root: str) -> DataFrame:
     """Breaches detected in the feed per device and hour, with the share that is critical."""
     return reports.anomaly_severity_trend(detected(spark, root))
+
+
+def device_silence_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 300) -> DataFrame:
+    """Per device, event-time stretches over five minutes with no accepted reading."""
+    return quality.silence_gaps(accepted(spark, root), min_gap_seconds)

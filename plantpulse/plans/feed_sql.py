@@ -247,6 +247,15 @@ SELECT device_id, date_trunc('hour', event_timestamp) AS hour_start, count(*) AS
 FROM anomalies GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+DEVICE_SILENCE_GAPS_SQL = ACCEPTED_CTE + """
+, t AS (SELECT DISTINCT device_id, event_time FROM accepted WHERE event_time IS NOT NULL)
+, g AS (SELECT device_id, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS gap_start,
+               event_time AS gap_end FROM t)
+SELECT device_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 300
+ORDER BY device_id, gap_start
+"""
+
 FEED_SQL = {
     "decode_envelope": DECODE_ENVELOPE_SQL,
     "parse_readings": PARSE_READINGS_SQL,
@@ -268,6 +277,7 @@ FEED_SQL = {
     "device_health": DEVICE_HEALTH_SQL,
     "feed_quality_by_hour": FEED_QUALITY_BY_HOUR_SQL,
     "anomaly_severity_trend": ANOMALY_SEVERITY_TREND_SQL,
+    "device_silence_gaps": DEVICE_SILENCE_GAPS_SQL,
 }
 
 

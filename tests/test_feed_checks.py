@@ -181,3 +181,10 @@ def test_enriched_metrics_keep_every_window_once(spark):
         c = cat_rows.get(r["device_id"])
         assert r["registered"] == (c is not None)
         assert (r["device_type"], r["location"]) == ((c["device_type"], c["location"]) if c else (None, None))
+
+
+def test_silence_gaps_do_not_depend_on_buckets(spark):
+    acc, rows = accepted_rows(spark)
+    results = [sorted(map(tuple, quality.silence_gaps(acc, 120, bucket_seconds=b).collect())) for b in (60, 3600, 86400)]
+    assert results[0] == results[1] == results[2]
+    assert results[0]

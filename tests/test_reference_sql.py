@@ -32,6 +32,7 @@ JOBS = {
     "device_health": feed.device_health,
     "feed_quality_by_hour": feed.feed_quality_by_hour,
     "anomaly_severity_trend": feed.anomaly_severity_trend,
+    "device_silence_gaps": feed.device_silence_gaps,
     "manifest_rebuild": archive.manifest_rebuild,
     "read_archive": archive.read_archive,
     "archive_backfill_anomalies": archive.archive_backfill_anomalies,
