@@ -9,9 +9,10 @@ a coordinate with the probability of their (weighted) similarity.
 
 Texts that agree on a whole band of coordinates are candidates.  They are
 compared exactly, by their sets of shingle hashes, and links join texts into
-classes.  A crowded band doesn't make all pairs: every text is compared with
+classes.  A crowded band doesn't make all pairs.  Every text is compared with
 the band's first one, which joins large groups.  Only texts that are still in
-different classes are then compared with the next ones.
+different classes are then compared with the next ones, and only if they can
+be similar enough: shingles that no other such text holds bound the overlap.
 
 Texts of equal words are one text throughout, so copies cost nothing here.
 """
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.llm.text import read_documents, stored
-from plantpulse.llm.tokens import in_batches
 from plantpulse.llm.workers import send_package
 
 SHINGLE_WORDS = 5
@@ -160,14 +160,14 @@ def _id_types(docs: DataFrame) -> tuple[str, pa.DataType]:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``shingles``: the text's distinct shingles as sorted 32-bit hashes."""
     id_type, arrow_id = _id_types(docs)
-    schema = pa.schema([("doc_id", arrow_id), ("shingles", pa.binary())])
+    schema = pa.schema([("doc_id", arrow_id), ("shingles", pa.list_(pa.int32()))])
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words in _texts(batches):
-            for doc_id, w in zip(ids, words):
-                yield doc_id, np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32)).tobytes()
+            sets = [np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32).view(np.int32)) for w in words]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, arrow_id), pa.array(sets, pa.list_(pa.int32()))], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(lambda b: in_batches(rows(b), schema), f"doc_id {id_type}, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<int>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -180,7 +180,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (one, other))
+                x, y = (s.values.to_numpy() for s in (one, other))
                 common = 0
                 if min(len(x), len(y)) >= similarity * max(len(x), len(y)):
                     common = len(np.intersect1d(x, y, assume_unique=True))
@@ -214,6 +214,26 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
 
 
+def linkable(nodes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of the texts ``doc`` that can be similar to another of them: ``doc``, ``size`` and ``shared``.
+
+    ``shared`` counts the shingles that at least one other of the texts holds.
+    No overlap can exceed it.
+    """
+    own = sets.join(nodes, sets["doc_id"] == nodes["doc"]).select("doc", F.size("shingles").alias("size"), "shingles")
+    single = own.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).filter("n = 1").groupBy("doc").agg(F.count(F.lit(1)).alias("alone"))
+    return own.select("doc", "size").join(single, "doc", "left").select(
+        "doc", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")).filter(F.col("shared") >= similarity * F.col("size"))
+
+
+def _split_bands(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of bands that hold more than one class, with their ``class_id``."""
+    named = members.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("class_id", F.coalesce("class_id", "doc"))
+    split = named.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high")
+    return named.join(split.select("key"), "key", "left_semi")
+
+
 def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``class_id`` of the texts that have a near copy."""
     members = texts.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
@@ -222,23 +242,29 @@ def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")), "shingles")
 
     links = stored(similar_pairs(members.filter("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct(), sets), "near-links")
-    done, more = 1, 32
+    classes = components(links)
+    apart = stored(_split_bands(members.select("key", "doc"), classes).select("key", "doc"), "bands-apart")
+    apart = stored(apart.join(linkable(apart.select("doc").distinct(), sets), "doc"), "bands-apart")
+    # Texts with the fewest shingles of their own come first: the original that copies vary joins most of them at once.
+    order = F.col("size") - F.col("shared"), F.col("doc")
+    done, more = 0, 1
     while True:
-        classes = components(links)
-        named = members.join(classes.withColumnRenamed("node", "doc"), "doc", "left").select(
-            "key", "doc", F.coalesce("class_id", "doc").alias("class_id"))
-        split = named.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high")
-        ranked = stored(named.join(split.select("key"), "key", "left_semi").withColumn(
-            "place", F.row_number().over(Window.partitionBy("key").orderBy("doc"))).filter(F.col("place") > done), "band-places")
-        heads = ranked.filter(F.col("place") <= done + more).select(
-            "key", F.col("doc").alias("a"), F.col("place").alias("head"), F.col("class_id").alias("of_head"))
-        pairs = stored(ranked.join(heads, "key").filter("place > head and class_id <> of_head").select(
-            "a", F.col("doc").alias("b")).distinct(), "near-pairs")
+        ranked = stored(_split_bands(apart, classes).withColumn(
+            "place", F.row_number().over(Window.partitionBy("key").orderBy(*order))).filter(F.col("place") > done), "band-places")
         if ranked.isEmpty():
             return classes
+        heads = ranked.filter(F.col("place") <= done + more).select(
+            "key", F.col("doc").alias("a"), F.col("place").alias("head"), F.col("class_id").alias("of_head"),
+            F.col("size").alias("head_size"), F.col("shared").alias("head_shared"))
+        overlap = F.least("shared", "head_shared")
+        possible = (F.col("place") > F.col("head")) & (F.col("class_id") != F.col("of_head")) & (
+            overlap >= SIMILARITY * (F.col("size") + F.col("head_size") - overlap))
+        pairs = stored(ranked.join(heads, "key").filter(possible).select("a", F.col("doc").alias("b")).distinct(), "near-pairs")
         found = stored(similar_pairs(pairs, sets), "near-links")
-        links = links.unionByName(found)
-        done, more = done + more, more * 4
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = components(links)
+        done, more = done + more, more * 8
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
