@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from plantpulse.schemas import CORRUPT_FIELD, MEASURES, READING_FIELDS, READING_SCHEMA
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}
 
 TYPED_SCHEMA = T.StructType(list(READING_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
 LENIENT_SCHEMA = T.StructType(

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO 8601 instant: date, 'T', time of day, optional fraction, optional offset.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_HAS_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 

@@ -40,7 +40,7 @@ def anomaly_store_append(spark: SparkSession, root: str) -> DataFrame:
     """This run's detections appended to the stored anomaly table, each detection once."""
     use_utc(spark)
     stored = read_table(spark, root, ANOMALY_EVENTS)
-    batch_id = int(stored.agg(F.max("batch_id")).first()[0] or -1) + 1
+    batch_id = int(stored.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]) + 1
     path = work_dir(spark, "anomaly-store") + "/anomaly_events"
     return append_anomalies(stored, feed.detected(spark, root), path, batch_id)
 

@@ -3,8 +3,8 @@
 A table is a folder.  Each write lands in its own sub-folder
 ``_batch=<label>`` and replaces it, so writing the same micro-batch again
 (after a restart or a retried task) leaves one copy.  The label names the
-run and the micro-batch; a run number kept beside each stream checkpoint
-makes labels of a new checkpoint differ from the old ones.  A small commit
+run and the micro-batch; run numbers kept with the table make labels of a
+new checkpoint differ from the old ones.  A small commit
 record per batch keeps the ids the batch was given, so a replay reuses them.
 
 Keyed tables (``upsert``) keep every batch's rows and resolve the latest row
@@ -16,7 +16,6 @@ at a time (one stream query or one batch job).
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,21 +79,20 @@ def batch_label(run: int, batch_id: int) -> str:
     return f"{run:06d}-{batch_id:012d}"
 
 
-def next_run(spark: SparkSession, checkpoint: str) -> int:
-    """The run number kept beside ``checkpoint``: the same for a resumed query, new for a new checkpoint."""
-    marker = checkpoint.rstrip("/") + ".run"
-    text = read_text(spark, marker)
-    if text is not None:
-        return int(text.strip())
-    parent = os.path.dirname(checkpoint.rstrip("/"))
-    taken = [n for n in list_names(spark, parent) if n.endswith(".run")]
-    run = 0
-    for name in taken:
-        value = read_text(spark, f"{parent}/{name}")
-        if value is not None and value.strip().isdigit():
-            run = max(run, int(value.strip()) + 1)
-    write_text(spark, marker, str(run))
-    return run
+def run_number(spark: SparkSession, table_path: str, checkpoint: str) -> int:
+    """The number of a stream's run into a table: kept on restart, new for a new checkpoint.
+
+    The table remembers the query id that Spark keeps in each checkpoint.  A
+    checkpoint that was reset, or that lies elsewhere, therefore never reuses
+    the labels of rows already stored.  Call it from a started query.
+    """
+    query = json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    runs = f"{table_path.rstrip('/')}/_runs"
+    known = dict(n.split("-", 1)[::-1] for n in list_names(spark, runs))
+    if query not in known:
+        known[query] = str(max(map(int, known.values()), default=-1) + 1)
+        write_text(spark, f"{runs}/{known[query]}-{query}", "")
+    return int(known[query])
 
 
 class BatchTable:

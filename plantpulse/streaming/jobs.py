@@ -29,7 +29,7 @@ from plantpulse.operators.quality import feed_totals
 from plantpulse.schemas import ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY
 from plantpulse.settings import TEMP_THRESHOLD_C, VIBRATION_THRESHOLD_HZ, WATERMARK_DELAY
 from plantpulse.sinks.archive import batch_manifest, write_archive
-from plantpulse.sinks.store import BATCH_COLUMN, BatchTable, batch_label, latest_by_key, next_run
+from plantpulse.sinks.store import BATCH_COLUMN, BatchTable, batch_label, latest_by_key, run_number
 
 QUARANTINE_COLUMNS = ("partition", "offset", "kafka_timestamp", "raw_payload", "reason")
 
@@ -54,7 +54,6 @@ def start_anomaly_stream(source: DataFrame, table_path: str, checkpoint: str,
     fills ``id`` and ``ingested_at``; ``batch_id`` is the micro-batch id.
     """
     spark = source.sparkSession
-    run = next_run(spark, checkpoint)
     table = BatchTable(spark, table_path, id_column="id")
     quarantine = BatchTable(spark, quarantine_path) if quarantine_path else None
     parsed = parse_readings(source)
@@ -64,7 +63,7 @@ def start_anomaly_stream(source: DataFrame, table_path: str, checkpoint: str,
         try:
             if batch.isEmpty():
                 return
-            label = batch_label(run, batch_id)
+            label = batch_label(run_number(spark, table_path, checkpoint), batch_id)
             if quarantine is not None:
                 quarantine.write_batch(rejected_readings(batch).select(*QUARANTINE_COLUMNS), label)
             found = detect_anomalies(accepted_readings(batch), temperature, vibration)
@@ -91,7 +90,6 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
     """
     spark = source.sparkSession
     track_late_rows(spark)
-    run = next_run(spark, checkpoint)
     query = name or f"metrics_{duration.replace(' ', '_')}"
     table = BatchTable(spark, table_path)
     changelog = BatchTable(spark, changelog_path) if changelog_path else None
@@ -103,7 +101,7 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
         try:
             if batch.isEmpty():
                 return
-            label = batch_label(run, batch_id)
+            label = batch_label(run_number(spark, table_path, checkpoint), batch_id)
             rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             table.write_batch(rows, label)
             if changelog is not None:
@@ -137,7 +135,6 @@ def start_archive_stream(source: DataFrame, archive_root: str, manifest_path: st
     are replaced when the batch is replayed.
     """
     spark = source.sparkSession
-    run = next_run(spark, checkpoint)
     manifest = BatchTable(spark, manifest_path, id_column="id")
     parsed = parse_readings(source)
 
@@ -146,7 +143,7 @@ def start_archive_stream(source: DataFrame, archive_root: str, manifest_path: st
         try:
             if batch.isEmpty():
                 return
-            label = batch_label(run, batch_id)
+            label = batch_label(run_number(spark, archive_root, checkpoint), batch_id)
             folders = write_archive(batch, archive_root, label)
             files = batch_manifest(spark, archive_root, label, batch_id, bucket, prefix, folders)
             manifest.write_batch(files, label, stamp_time=None)
@@ -168,7 +165,6 @@ def start_console_stream(source: DataFrame, rows: int = 20, trigger: dict | None
     spark = source.sparkSession
     found = detect_anomalies(accepted_readings(parse_readings(source)), temperature, vibration)
     tee = BatchTable(spark, tee_path) if tee_path else None
-    run = next_run(spark, checkpoint) if checkpoint else 0
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -178,6 +174,7 @@ def start_console_stream(source: DataFrame, rows: int = 20, trigger: dict | None
             print(f"-- anomalies, micro-batch {batch_id}")
             batch.show(rows, truncate=False)
             if tee is not None:
+                run = run_number(spark, tee_path, checkpoint) if checkpoint else 0
                 tee.write_batch(batch, batch_label(run, batch_id), stamp_time=None)
         finally:
             batch.unpersist()
