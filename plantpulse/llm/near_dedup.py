@@ -12,7 +12,9 @@ compared exactly, by their sets of shingle hashes, and links join texts into
 classes.  A crowded band doesn't make all pairs.  Every text is compared with
 the band's first one, which joins large groups.  Only texts that are still in
 different classes are then compared with the next ones, and only if they can
-be similar enough: shingles that no other such text holds bound the overlap.
+be similar enough.  Two exact bounds tell: shingles that no other such text
+holds limit the overlap, and each bit in which two parity maps differ stands
+for at least one shingle that only one of the texts has.
 
 Texts of equal words are one text throughout, so copies cost nothing here.
 """
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 26, 5  # misses 1 of 30,000 pairs at a similarity of 0.8
 COORDINATES = BANDS * ROWS
+PARITY_WORDS = 16  # 1,024 bits a text
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 _NONE = np.uint64(2**64 - 1)
@@ -157,17 +160,24 @@ def _id_types(docs: DataFrame) -> tuple[str, pa.DataType]:
     return ("string", pa.string()) if docs.schema["doc_id"].dataType.simpleString() == "string" else ("long", pa.int64())
 
 
+def parity_map(shingle_hashes: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of the shingles falls on it."""
+    odd = np.bincount(shingle_hashes.view(np.uint32) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``shingles``: the text's distinct shingles as sorted 32-bit hashes."""
+    """``doc_id``, ``shingles`` (the text's distinct shingles as sorted 32-bit hashes) and their ``parity`` map."""
     id_type, arrow_id = _id_types(docs)
-    schema = pa.schema([("doc_id", arrow_id), ("shingles", pa.list_(pa.int32()))])
+    schema = pa.schema([("doc_id", arrow_id), ("shingles", pa.list_(pa.int32())), ("parity", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, words in _texts(batches):
             sets = [np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32).view(np.int32)) for w in words]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, arrow_id), pa.array(sets, pa.list_(pa.int32()))], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, arrow_id), pa.array(sets, pa.list_(pa.int32())),
+                                              pa.array([parity_map(s) for s in sets], pa.list_(pa.int64()))], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<int>, parity array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -215,16 +225,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def linkable(nodes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Those of the texts ``doc`` that can be similar to another of them: ``doc``, ``size`` and ``shared``.
+    """Those of the texts ``doc`` that can be similar to another of them: ``doc``, ``size``, ``shared`` and ``parity``.
 
     ``shared`` counts the shingles that at least one other of the texts holds.
     No overlap can exceed it.
     """
-    own = sets.join(nodes, sets["doc_id"] == nodes["doc"]).select("doc", F.size("shingles").alias("size"), "shingles")
+    own = sets.join(nodes, sets["doc_id"] == nodes["doc"]).select("doc", F.size("shingles").alias("size"), "shingles", "parity")
     single = own.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).filter("n = 1").groupBy("doc").agg(F.count(F.lit(1)).alias("alone"))
-    return own.select("doc", "size").join(single, "doc", "left").select(
-        "doc", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")).filter(F.col("shared") >= similarity * F.col("size"))
+    return own.select("doc", "size", "parity").join(single, "doc", "left").select(
+        "doc", "size", "parity", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")).filter(F.col("shared") >= similarity * F.col("size"))
 
 
 def _split_bands(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -255,10 +265,11 @@ def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
             return classes
         heads = ranked.filter(F.col("place") <= done + more).select(
             "key", F.col("doc").alias("a"), F.col("place").alias("head"), F.col("class_id").alias("of_head"),
-            F.col("size").alias("head_size"), F.col("shared").alias("head_shared"))
-        overlap = F.least("shared", "head_shared")
+            F.col("size").alias("head_size"), F.col("shared").alias("head_shared"), F.col("parity").alias("head_parity"))
+        differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("head_parity")[i])) for i in range(PARITY_WORDS))
+        overlap, sizes = F.least("shared", "head_shared"), F.col("size") + F.col("head_size")
         possible = (F.col("place") > F.col("head")) & (F.col("class_id") != F.col("of_head")) & (
-            overlap >= SIMILARITY * (F.col("size") + F.col("head_size") - overlap))
+            overlap >= SIMILARITY * (sizes - overlap)) & (sizes - differing >= SIMILARITY * (sizes + differing))
         pairs = stored(ranked.join(heads, "key").filter(possible).select("a", F.col("doc").alias("b")).distinct(), "near-pairs")
         found = stored(similar_pairs(pairs, sets), "near-links")
         if not found.isEmpty():

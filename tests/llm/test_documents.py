@@ -168,3 +168,35 @@ def test_packing_places_every_id_once(docs, nothing, ids):
     assert packing.with_checksum(packing.pack(docs)).agg(F.sum("length")).first()[0] == sum(map(len, ids.values())) // 4
     assert zlib.crc32(ids[1]) == packing.with_checksum(packing.pack(docs)).filter("doc_id = 1").first().ids_crc32
     assert packing.pack(nothing).count() == 0
+
+
+def test_parity_maps_never_overstate_the_difference():
+    random = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        pool = np.unique(random.integers(-2**31, 2**31, 2 * size, dtype=np.int64)).astype(np.int32)
+        for share in (0.0, 0.7, 0.9, 1.0):
+            one, other = pool[:size], np.concatenate([pool[:int(share * size)], pool[size:2 * size - int(share * size)]])
+            bits = int(np.bitwise_count((near_dedup.parity_map(one) ^ near_dedup.parity_map(other)).view(np.uint64)).sum())
+            assert bits <= len(np.setxor1d(one, other))
+            assert (bits == 0) == (share == 1.0) or size == 1
+
+
+def test_crowded_bands_lose_no_link(spark):
+    """Variants of one text, many of them too different from each other, against all pairs."""
+    random = np.random.default_rng(11)
+    rows = []
+    for i in range(90):
+        words = BASE.split()
+        for at in random.choice(120, random.integers(1, 6), replace=False):
+            words[at] = f"new{random.integers(3)}"
+        rows.append((i, " ".join(words), "a", "", i))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for _, t, *_ in rows]
+    expected = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert len(set(expected)) > 5
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
