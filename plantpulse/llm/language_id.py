@@ -144,6 +144,10 @@ class Tagger:
         entry = np.array([self.lexicon.get(w, -1) for w in words])
         return np.add.reduceat(self.letters[features], starts) + np.where(entry[:, None] >= 0, self.lexicon_weights[entry], 0.0)
 
+    def forget(self) -> None:
+        """Free the scores of words met so far: an idle Python worker keeps its model."""
+        self.known, self.known_scores = {}, None
+
     def _scores(self, words: list[str]) -> np.ndarray:
         if len(self.known) > 500_000 or self.known_scores is None:
             self.known, self.known_scores = {}, np.zeros((0, len(self.languages)))
@@ -268,6 +272,8 @@ def identify(docs: DataFrame, model: Tagger | None, slice_chars: int = 2_000_000
                     ids, texts, size = [], [], 0
         if ids:
             yield rows(ids, texts)
+        if shared.value:
+            shared.value.forget()
 
     out = f"doc_id {'string' if is_text else 'long'}, lang_pred string, score double, shares map<string,double>"
     return docs.select("doc_id", "text").mapInArrow(run, out)
@@ -293,6 +299,8 @@ def keep_identified(docs: DataFrame, model: Tagger | None, least_share: float =
                 else:
                     stays = [bool(t) for t in texts]
                 yield part.filter(pa.array(stays, pa.bool_()))
+        if tagger:
+            tagger.forget()
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -57,7 +57,7 @@ def shingles(words: list[str], size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``size`` words; a shorter text is one shingle."""
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_known) > 1_000_000:
+    if len(_known) > 250_000:
         _known.clear()
     for w in set(words).difference(_known):
         _known[w] = xxhash.xxh3_64_intdigest(w)
