@@ -158,48 +158,59 @@ class BatchTable:
         finally:
             df.unpersist()
 
-    def _snapshot_label(self) -> str | None:
-        names = [n for n in list_names(self.spark, f"{self.path}/_snapshots") if n.startswith("label=")]
-        return max(names)[len("label="):] if names else None
+    def _snapshot(self) -> tuple[str | None, set[str]]:
+        """Path of the newest finished snapshot and the labels of the batches it holds."""
+        root = f"{self.path}/_snapshots"
+        for name in sorted((n for n in list_names(self.spark, root) if n.startswith("number=")), reverse=True):
+            covers = read_text(self.spark, f"{root}/{name}/_covers.json")
+            if covers:
+                return f"{root}/{name}", set(json.loads(covers))
+        return None, set()
+
+    def _labels(self) -> set[str]:
+        start = f"{BATCH_COLUMN}="
+        return {n[len(start):] for n in list_names(self.spark, self.path) if n.startswith(start)}
+
+    def _rows(self, snapshot: str | None, labels: set[str]) -> DataFrame | None:
+        parts = [self.spark.read.parquet(snapshot)] if snapshot else []
+        if labels:
+            folders = [f"{self.path}/{BATCH_COLUMN}={label}" for label in sorted(labels)]
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*folders))
+        parts = [p.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string")) for p in parts]
+        return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else None
 
     def written(self) -> DataFrame | None:
         """All rows written so far, with their batch label in ``_batch``; None before the first.
 
-        Batch folders are found by Spark's partition discovery under the table
-        folder (``_commits``, ``_ids`` and ``_snapshots`` hold no batch data and
-        are skipped).  After ``compact`` the newest snapshot stands for every
-        batch up to its label, and only later batches are read (the label
-        filter prunes folders before any file is opened).
+        After ``compact`` the newest snapshot stands for the batches it lists,
+        and only the folders of other batches are read.
         """
-        has_batches = any(n.startswith(f"{BATCH_COLUMN}=") for n in list_names(self.spark, self.path))
-        snap = self._snapshot_label()
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/_snapshots/label={snap}")
-                         .withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string")))
-        if has_batches:
-            df = self.spark.read.parquet(self.path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
-            parts.append(df.filter(F.col(BATCH_COLUMN) > F.lit(snap)) if snap is not None else df)
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        snapshot, covered = self._snapshot()
+        return self._rows(snapshot, self._labels() - covered)
 
     def compact(self, keys: tuple[str, ...] | None = None) -> str | None:
-        """Write one snapshot of everything written so far; return its label.
+        """Write one snapshot of everything written so far; return the greatest label in it.
 
         With ``keys`` the snapshot keeps only the newest row per key (a keyed
-        table); otherwise every row.  Batch folders stay where they are, so a
-        reader that started earlier is not disturbed.
+        table); otherwise every row.  It lists the batches it holds, since
+        jobs that share a table write labels in no common order.  The list is
+        written last: without it a snapshot counts as unfinished.  Batch
+        folders stay where they are, so a reader that started earlier is not
+        disturbed.
         """
-        rows = self.written()
+        snapshot, covered = self._snapshot()
+        labels = self._labels()
+        rows = self._rows(snapshot, labels - covered)
         if rows is None:
             return None
-        label = rows.agg(F.max(BATCH_COLUMN)).first()[0]
         if keys:
-            newest = latest_by_key(rows, keys)
-            rows = newest.withColumn(BATCH_COLUMN, F.lit(label))
-        rows.write.mode("overwrite").parquet(f"{self.path}/_snapshots/label={label}")
-        return label
+            own = "_written_in"
+            rows = latest_by_key(rows.withColumn(own, F.col(BATCH_COLUMN)), keys).withColumnRenamed(own, BATCH_COLUMN)
+        number = int(snapshot.rsplit("=", 1)[1]) + 1 if snapshot else 0
+        target = f"{self.path}/_snapshots/number={number:09d}"
+        rows.write.mode("overwrite").parquet(target)
+        write_text(self.spark, f"{target}/_covers.json", json.dumps(sorted(labels | covered)))
+        return max(labels | covered)
 
     def read(self, columns: tuple[str, ...]) -> DataFrame:
         """The base rows and every written batch, in ``columns``."""

@@ -81,12 +81,14 @@ def read_anomaly_table(spark: SparkSession, table_path: str, base: DataFrame | N
 def start_metrics_stream(source: DataFrame, duration: str, table_path: str, checkpoint: str,
                          trigger: dict | None = None, watermark: str = WATERMARK_DELAY,
                          slide: str | None = None, name: str | None = None,
-                         changelog_path: str | None = None) -> StreamingQuery:
+                         changelog_path: str | None = None, compact_every: int = 500) -> StreamingQuery:
     """Window metrics per device with a watermark; each micro-batch's changed windows are upserted.
 
     The table keeps each batch's rows under its label and ``read_metrics_table``
     returns the newest row per window key.  With ``changelog_path`` every
     emitted update is also appended to a changelog with its batch and job.
+    Every ``compact_every`` micro-batches the table gets a snapshot of its
+    newest rows, so that reading it stays cheap.
     """
     spark = source.sparkSession
     track_late_rows(spark)
@@ -104,6 +106,8 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
             label = batch_label(run_number(spark, table_path, checkpoint), batch_id)
             rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             table.write_batch(rows, label)
+            if (batch_id + 1) % compact_every == 0:
+                table.compact(METRIC_KEY)
             if changelog is not None:
                 changelog.write_batch(rows.withColumn("query", F.lit(query)), f"{query}-{label}")
         finally:
