@@ -8,9 +8,10 @@ either flag is true; it is CRITICAL when both are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.functions.time import epoch_bucket_start
 from plantpulse.schemas import ANOMALY_COLUMNS
 from plantpulse.settings import (
     ANOMALY_TYPE, SEVERITY_CRITICAL, SEVERITY_HIGH, TEMP_THRESHOLD_C, VIBRATION_THRESHOLD_HZ,
@@ -59,3 +60,27 @@ def detect_anomalies(readings: DataFrame, temperature: float = TEMP_THRESHOLD_C,
 
 def anomaly_columns(df: DataFrame) -> DataFrame:
     return df.select(*ANOMALY_COLUMNS)
+
+
+def incidents(anomalies: DataFrame, gap_seconds: int = 120, bucket_seconds: int = 3600) -> DataFrame:
+    """Each device's successive anomalies joined while pauses last at most ``gap_seconds``.
+
+    Sessions are first built per device and time bucket, so a busy device is
+    spread over many tasks.  Sessions that continue across a bucket's edge are
+    then joined; a device has at most one of them per gap of time.
+    """
+    parts = anomalies.groupBy(
+        "device_id", epoch_bucket_start(F.col("event_timestamp"), bucket_seconds).alias("_bucket"),
+        F.session_window("event_timestamp", f"{gap_seconds} seconds"),
+    ).agg(
+        F.min("event_timestamp").alias("started_at"), F.max("event_timestamp").alias("ended_at"),
+        F.count(F.lit(1)).alias("anomalies"), F.count_if(F.col("severity") == SEVERITY_CRITICAL).alias("critical"),
+        F.max("temperature").alias("peak_temperature"), F.max("vibration").alias("peak_vibration"))
+    in_time = Window.partitionBy("device_id").orderBy("started_at")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+    numbered = parts.withColumn("_new", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int")).withColumn(
+        "_incident", F.sum("_new").over(in_time))
+    return numbered.groupBy("device_id", "_incident").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("anomalies").alias("anomalies"), F.sum("critical").alias("critical"),
+        F.max("peak_temperature").alias("peak_temperature"), F.max("peak_vibration").alias("peak_vibration")).drop("_incident")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.time import seconds_between
 from plantpulse.operators.anomalies import flag_breaches, is_anomaly
 from plantpulse.operators.ingest import with_rejection
+from plantpulse.schemas import MEASURES, READING_FIELDS
 
 # Relative rank error of the percentile sketch is 1 / LAG_ACCURACY (0.1%, well inside a 1%
 # tolerance), which keeps each per-device sketch small for fleets of many devices.
@@ -146,3 +147,57 @@ def silence_gaps(readings: DataFrame, min_gap_seconds: int = 300, bucket_seconds
               .select("device_id", "gap_start", F.col("first").alias("gap_end")))
     gaps = within.unionByName(across).withColumn("gap_seconds", seconds_between(F.col("gap_end"), F.col("gap_start")))
     return gaps.filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds))).orderBy("device_id", "gap_start")
+
+
+def payload_fields(parsed: DataFrame) -> DataFrame:
+    """Every field that payloads hold, by JSON type, with its messages and when they were received.
+
+    Takes parsed records whose payload is a JSON object.  Only the object's
+    own fields count.  Of a name given twice one value counts.  An object that
+    repeats a name inside a nested one has no variant form; there a value's
+    type is told by its first character.
+    """
+    once = F.spark_partition_id() >= 0  # keeps each parse in a projection of its own
+    read = lambda kind: F.from_json("raw_payload", f"map<string,{kind}>", {"allowSingleQuotes": "false"})
+    rows = parsed.select("raw_payload", "kafka_timestamp", F.when(once, read("variant")).alias("values"))
+    rows = rows.withColumn("texts", F.when(once & F.col("values").isNull(), read("string")))
+
+    def typed(name):
+        kind = F.coalesce(F.schema_of_variant(F.col("values")[name]), F.lit("VOID"))
+        return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+    def guessed(name):
+        text = F.col("texts")[name]
+        return (F.when(text.isNull(), "null").when(text.startswith("{"), "object").when(text.startswith("["), "array")
+                .when(text.isin("true", "false"), "boolean").when(text.rlike(r"^-?[0-9.]+([eE][+-]?[0-9]+)?\z"), "number").otherwise("string"))
+
+    def fields(values, kind):
+        return F.transform(F.array_distinct(F.map_keys(values)), lambda k: F.struct(k.alias("field"), kind(k).alias("json_type")))
+
+    found = rows.select("kafka_timestamp", F.explode(F.coalesce(fields("values", typed), fields("texts", guessed))).alias("f"))
+    return found.groupBy("f.field", "f.json_type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("kafka_timestamp").alias("first_received"), F.max("kafka_timestamp").alias("last_received"),
+    ).select("field", "json_type", F.col("field").isin(*READING_FIELDS).alias("in_schema"), "messages", "first_received", "last_received")
+
+
+def measure_drift(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per device and measure, how many standard deviations the mean has moved between two sets of readings.
+
+    Null and NaN are no values.  ``shift`` is null without a mean on both
+    sides or without spread before.
+    """
+    side = lambda readings, is_now: readings.select(
+        "device_id", F.lit(is_now).alias("is_now"), *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in MEASURES])
+    both = side(before, False).unionByName(side(now, True))
+
+    def summary(measure):
+        old, new = F.when(~F.col("is_now"), F.col(measure)), F.when(F.col("is_now"), F.col(measure))
+        spread = F.when(F.min(old) == F.max(old), F.lit(0.0)).otherwise(F.stddev_samp(old))
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count(old).alias("before_count"), F.count(new).alias("now_count"),
+            F.avg(old).alias("before_mean"), F.avg(new).alias("now_mean"), F.when(F.count(old) > 1, spread).alias("before_stddev"))
+
+    rows = both.groupBy("device_id").agg(F.array(*[summary(m) for m in MEASURES]).alias("m")).select("device_id", F.explode("m").alias("m"))
+    moved = F.when(F.col("before_stddev") > 0, (F.col("now_mean") - F.col("before_mean")) / F.col("before_stddev"))
+    return rows.select("device_id", "m.*").filter("before_count + now_count > 0").withColumn("shift", moved)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.settings import DEFAULT_DEVICE_TYPE
 
-REGISTRY_COLUMNS = ("device_id", "device_type", "location", "first_seen", "last_seen", "readings")
+ATTRIBUTES = ("device_type", "location")
 
 
 def _latest_non_null(col: str):
@@ -38,18 +38,37 @@ def device_registry(readings: DataFrame) -> DataFrame:
     )
 
 
+def dated_registry(readings: DataFrame) -> DataFrame:
+    """``device_registry`` with the event time of the reading that stated each attribute.
+
+    An attribute no reading states is null, and so is its time.
+    """
+    order = F.struct("event_time", "kafka_timestamp", "partition", "offset")
+    stated = [F.max_by(F.struct(F.col(a).alias("value"), F.col("event_time").alias("at")), F.when(F.col(a).isNotNull(), order)).alias(a)
+              for a in ATTRIBUTES]
+    found = readings.groupBy("device_id").agg(
+        *stated, F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"), F.count(F.lit(1)).alias("readings"))
+    attributes = [c for a in ATTRIBUTES for c in (F.col(f"{a}.value").alias(a), F.col(f"{a}.at").alias(f"{a}_at"))]
+    return found.select("device_id", *attributes, "first_seen", "last_seen", "readings")
+
+
 def merge_registry(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Combine two registries: the later-seen attributes win, spans and counts add up."""
-    both = previous.select(*REGISTRY_COLUMNS).unionByName(current.select(*REGISTRY_COLUMNS))
-    order = F.col("last_seen")
-    return both.groupBy("device_id").agg(
-        F.coalesce(F.max_by("device_type", F.when(F.col("device_type") != F.lit(DEFAULT_DEVICE_TYPE), order)),
-                   F.lit(DEFAULT_DEVICE_TYPE)).alias("device_type"),
-        F.max_by("location", F.when(F.col("location").isNotNull(), order)).alias("location"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("readings").alias("readings"),
-    )
+    """Combine two dated registries of separate readings; one row per device in either.
+
+    Of two values of an attribute the later stated one wins, the current one
+    on equal times.  A value without a time loses to any other.  Spans widen
+    and counts add up, so the order in which readings arrive doesn't matter.
+    """
+    both = previous.withColumn("_run", F.lit(0)).unionByName(current.withColumn("_run", F.lit(1)))
+    latest = [F.max_by(F.struct(F.col(a).alias("value"), F.col(f"{a}_at").alias("at")),
+                       F.when(F.col(a).isNotNull(), F.struct(f"{a}_at", "_run"))).alias(a) for a in ATTRIBUTES]
+    merged = both.groupBy("device_id").agg(
+        *latest, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("readings").alias("readings"))
+    return merged.select(
+        "device_id",
+        F.coalesce("device_type.value", F.lit(DEFAULT_DEVICE_TYPE)).alias("device_type"), F.col("device_type.at").alias("device_type_at"),
+        F.col("location.value").alias("location"), F.col("location.at").alias("location_at"),
+        "first_seen", "last_seen", "readings")
 
 
 def enrich_with_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:

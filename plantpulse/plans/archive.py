@@ -11,6 +11,8 @@ from plantpulse.operators.anomalies import detect_anomalies
 from plantpulse.operators.ingest import parse_readings
 from plantpulse.operators.metrics import multi_window_metrics
 from plantpulse.operators.publish import encode_messages
+from plantpulse.operators.quality import measure_drift
+from plantpulse.plans import feed
 from plantpulse.schemas import ANOMALY_COLUMNS, ARCHIVE_PARTITIONS, ARCHIVE_RECORD_COLUMNS, METRIC_COLUMNS
 from plantpulse.session import use_utc, work_dir
 from plantpulse.settings import BROKER_TOPIC
@@ -54,6 +56,11 @@ def archive_backfill_metrics(spark: SparkSession, root: str) -> DataFrame:
     return multi_window_metrics(_records(spark, root)).select(*METRIC_COLUMNS)
 
 
+def device_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each device's measures have moved from the archived readings to the feed's."""
+    return measure_drift(_records(spark, root), feed.accepted(spark, root))
+
+
 def archive_backfill_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Threshold breaches re-detected from the archive."""
     return detect_anomalies(_records(spark, root)).select(*ANOMALY_COLUMNS)

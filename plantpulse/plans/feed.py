@@ -189,6 +189,18 @@ def anomaly_severity_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.anomaly_severity_trend(detected(spark, root))
 
 
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's breaches joined into incidents, so that operators get one alert per incident."""
+    return an.incidents(detected(spark, root))
+
+
+def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that senders put into their payloads, by JSON type."""
+    checked = ingest.with_rejection(parsed(spark, root))
+    objects = checked.filter(F.coalesce(F.col("reason") != ingest.REASON_UNPARSABLE, F.lit(True)))
+    return quality.payload_fields(objects)
+
+
 def device_silence_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 300) -> DataFrame:
     """Per device, event-time stretches over five minutes with no accepted reading."""
     return quality.silence_gaps(accepted(spark, root), min_gap_seconds)

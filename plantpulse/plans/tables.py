@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.operators.registry import dated_registry, merge_registry
 from plantpulse.plans import feed
 from plantpulse.schemas import (
     ANOMALY_COLUMNS, ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY, METRIC_VALUES,
@@ -12,7 +13,7 @@ from plantpulse.schemas import (
 from plantpulse.session import use_utc, work_dir
 from plantpulse.sinks.ids import with_dense_ids
 from plantpulse.sinks.store import BatchTable, batch_label, latest_by_key, overwrite_table, upsert
-from plantpulse.sources.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, read_table
+from plantpulse.sources.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, STORED_REGISTRY, read_table
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -160,6 +161,13 @@ def write_registry(spark: SparkSession, root: str) -> DataFrame:
     return overwrite_table(feed.device_registry(spark, root), path)
 
 
+def registry_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored registry merged with this run's readings, written for the next run to merge with."""
+    use_utc(spark)
+    merged = merge_registry(read_table(spark, root, STORED_REGISTRY), dated_registry(feed.accepted(spark, root)))
+    return overwrite_table(merged, work_dir(spark, "registry-merge") + "/device_registry")
+
+
 def quarantine_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records written to a quarantine table with their reason, read back."""
     path = work_dir(spark, "quarantine") + "/rejected_messages"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables the jobs read, as ``<root>/<name>.parquet``.
 TELEMETRY_MESSAGES = "telemetry_messages"
 DEVICE_CATALOG = "device_catalog"
+STORED_REGISTRY = "stored_registry"
 ARCHIVE_OBJECTS = "archive_objects"
 BATCH_MANIFEST = "batch_manifest"
 ANOMALY_EVENTS = "anomaly_events"

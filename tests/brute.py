@@ -42,16 +42,20 @@ def parse_instant(text):
     return t
 
 
+class Number(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _text(v):
-    if isinstance(v, str):
+    """(text, mistyped) of a value in a text field."""
+    if v is None or isinstance(v, str):
         return v, False
-    if v is None:
-        return None, False
-    if isinstance(v, bool):
-        return ("true" if v else "false"), False
-    if isinstance(v, (int, float)):
-        return json.dumps(v), False
-    return json.dumps(v, separators=(",", ":")), False
+    return (v.text, False) if isinstance(v, Number) else (None, True)
 
 
 def parse_payload(text):
@@ -60,7 +64,7 @@ def parse_payload(text):
     if text is None or text == "":
         return empty, True, False
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=Number)
     except ValueError:
         return empty, True, False
     if not isinstance(obj, dict):
@@ -81,7 +85,8 @@ def parse_payload(text):
             else:
                 out[f], corrupt = None, True
         else:
-            out[f], _ = _text(v)
+            out[f], mistyped = _text(v)
+            corrupt = corrupt or mistyped
     return out, corrupt, True
 
 

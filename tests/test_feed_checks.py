@@ -157,16 +157,66 @@ def test_route_topics(spark):
         assert "base" in t and "base/" + r["device_id"] in t
 
 
-def test_merge_registry(spark):
+def test_merged_registry_equals_one_over_all_readings(spark):
+    """However the readings are dealt over two runs, late attributes included."""
+    acc, _ = accepted_rows(spark)
+    whole = registry.merge_registry(registry.dated_registry(acc).limit(0), registry.dated_registry(acc))
+    for first in (F.col("offset") % 2 == 0, F.col("event_time") > F.lit("2024-03-01").cast("timestamp"), F.lit(True)):
+        merged = registry.merge_registry(registry.dated_registry(acc.filter(first)), registry.dated_registry(acc.filter(~first)))
+        assert merged.columns == ["device_id", "device_type", "device_type_at", "location", "location_at", "first_seen", "last_seen", "readings"]
+        latest = merged.select("device_id", "device_type_at", "location_at", "first_seen", "last_seen", "readings")
+        assert sorted(map(str, latest.collect())) == sorted(map(str, whole.select(*latest.columns).collect()))
+
+
+def test_merged_attributes_are_the_latest_stated(spark):
+    t = [dt.datetime(2024, 1, 1, h) for h in range(12)]
+    cols = ("device_id string, device_type string, device_type_at timestamp, location string, location_at timestamp, "
+            "first_seen timestamp, last_seen timestamp, readings long")
+    before = spark.createDataFrame([
+        ("a", "probe", t[3], "hall-1", t[10], t[0], t[10], 5), ("b", "generic-sensor", None, None, None, t[0], t[1], 1),
+        ("c", "gauge", None, "x", t[2], t[0], t[2], 1)], cols)
+    now = spark.createDataFrame([
+        ("a", "generic-sensor", t[4], "hall-2", t[9], t[4], t[11], 2), ("b", None, None, None, None, t[2], t[2], 1),
+        ("c", "probe", t[1], "y", t[2], t[1], t[2], 1), ("d", None, None, "z", t[1], t[1], t[1], 1)], cols)
+    got = {r["device_id"]: tuple(r)[1:] for r in registry.merge_registry(before, now).collect()}
+    assert got == {
+        "a": ("generic-sensor", t[4], "hall-1", t[10], t[0], t[11], 7), "b": ("generic-sensor", None, None, None, t[0], t[2], 2),
+        "c": ("probe", t[1], "y", t[2], t[0], t[2], 2), "d": ("generic-sensor", None, "z", t[1], t[1], t[1], 1)}
+
+
+def test_incidents(spark):
+    start = dt.datetime(2024, 1, 1, 0, 57)
+    at = lambda seconds, micros=0: start + dt.timedelta(seconds=seconds, microseconds=micros)
+    rows = [("a", at(0), 90.0, None, "HIGH"), ("a", at(120), 86.0, 95.0, "CRITICAL"), ("a", at(240), float("nan"), None, "HIGH"),
+            ("a", at(360, 1), 99.0, None, "HIGH"), ("b", at(100), None, 91.0, "HIGH"), ("b", at(100), None, 91.0, "HIGH")]
+    df = spark.createDataFrame(rows, "device_id string, event_timestamp timestamp, temperature double, vibration double, severity string")
+    expected = ["('a', %r, %r, 3, 1, nan, 95.0)" % (at(0), at(240)), "('a', %r, %r, 1, 0, 99.0, None)" % (at(360, 1), at(360, 1)),
+                "('b', %r, %r, 2, 0, None, 91.0)" % (at(100), at(100))]
+    for bucket in (60, 3600, 86400):
+        assert sorted(str(tuple(r)) for r in an.incidents(df, bucket_seconds=bucket).collect()) == expected
+
+
+def test_payload_fields(spark):
     t = dt.datetime(2024, 1, 1)
-    cols = "device_id string, device_type string, location string, first_seen timestamp, last_seen timestamp, readings long"
-    prev = spark.createDataFrame([("a", "probe", "hall-1", t, t + dt.timedelta(hours=1), 5),
-                                  ("b", "gauge", None, t, t, 1)], cols)
-    cur = spark.createDataFrame([("a", "generic-sensor", "hall-2", t + dt.timedelta(hours=2), t + dt.timedelta(hours=3), 2),
-                                 ("c", "probe", "x", t, t, 1)], cols)
-    got = {r["device_id"]: tuple(r[1:]) for r in registry.merge_registry(prev, cur).collect()}
-    assert got["a"] == ("probe", "hall-2", t, t + dt.timedelta(hours=3), 7)
-    assert got["b"] == ("gauge", None, t, t, 1) and got["c"][4] == 1
+    payloads = ['{"device_id":"d","temperature":NaN,"extra":{"device_id":1}}', '{"device_id":7,"temperature":"1","Extra":null}',
+                '{"device_id":"d","ok":true,"tags":["x"],"extra":{"a":1,"a":2}}']
+    df = spark.createDataFrame([(p, t) for p in payloads], "raw_payload string, kafka_timestamp timestamp")
+    got = {tuple(r)[:4] for r in quality.payload_fields(df).collect()}
+    assert got == {
+        ("device_id", "string", True, 2), ("device_id", "number", True, 1), ("temperature", "number", True, 1),
+        ("temperature", "string", True, 1), ("extra", "object", False, 2), ("Extra", "null", False, 1),
+        ("ok", "boolean", False, 1), ("tags", "array", False, 1)}
+
+
+def test_measure_drift(spark):
+    cols = "device_id string, temperature double, humidity double, pressure double, vibration double"
+    before = spark.createDataFrame([("a", 1.0, 0.1, None, 4.0), ("a", 3.0, 0.1, float("nan"), None), ("a", None, 0.1, None, None)], cols)
+    now = spark.createDataFrame([("a", 4.0, 0.3, None, 5.0), ("b", None, 2.0, None, None)], cols)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in quality.measure_drift(before, now).collect()}
+    assert set(got) == {("a", "temperature"), ("a", "humidity"), ("a", "vibration"), ("b", "humidity")}
+    assert got["a", "temperature"] == (2, 1, 2.0, 4.0, 2**0.5, 2 / 2**0.5)
+    assert got["a", "humidity"][4:] == (0.0, None) and got["a", "vibration"] == (1, 1, 4.0, 5.0, None, None)
+    assert got["b", "humidity"] == (0, 1, None, 2.0, None, None)
 
 
 def test_enriched_metrics_keep_every_window_once(spark):
