@@ -201,15 +201,22 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
     return both.mapInArrow(alike, f"a {id_type}, b {id_type}")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``u`` has one edge, to a node ``v`` that has none of its own."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("own")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("own")))).alias("e")).select("e.*")
+    roles = ends.groupBy("node").agg(F.sum("own").alias("own"), F.count(F.lit(1)).alias("all"))
+    return roles.agg(F.count_if((F.col("own") > 0) & (F.col("all") > 1))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``class_id`` (the least node it is connected with) of every linked node.
 
     Links are moved to ever smaller neighbours until each points straight to
     its class.  Every step is a join and an aggregation over stored links.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    mark = None
-    while True:
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct(), "links")
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -218,10 +225,18 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(down.join(smallest, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         ).select("e.*").filter("u <> v").distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("class_id"))
-        mark = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("class_id"))
+
+
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after further ``links`` between their nodes; only the classes that these touch are connected anew."""
+    for end in ("a", "b"):
+        of_end = classes.select(F.col("node").alias(end), "class_id")
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("class_id", end)).select("a", "b")
+    moved = components(links)
+    to = moved.select(F.col("node").alias("class_id"), F.col("class_id").alias("to"))
+    rest = classes.join(to, "class_id", "left").select("node", F.coalesce("to", "class_id").alias("class_id"))
+    return stored(rest.unionByName(moved), "classes")
 
 
 def linkable(nodes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -273,8 +288,7 @@ def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = stored(ranked.join(heads, "key").filter(possible).select("a", F.col("doc").alias("b")).distinct(), "near-pairs")
         found = stored(similar_pairs(pairs, sets), "near-links")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = components(links)
+            classes = joined_classes(classes, found)
         done, more = done + more, more * 8
 
 

@@ -200,3 +200,17 @@ def test_crowded_bands_lose_no_link(spark):
     assert len(set(expected)) > 5
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
+def test_links_added_later_give_the_same_classes(spark):
+    rng = np.random.default_rng(3)
+    pairs = [tuple(map(int, p)) for p in rng.integers(0, 60, (45, 2))]
+    links = lambda some: spark.createDataFrame(some, "a long, b long")
+    whole = sorted(map(tuple, near_dedup.components(links(pairs)).collect()))
+    later = near_dedup.joined_classes(near_dedup.components(links(pairs[:25])), links(pairs[25:]))
+    assert sorted(map(tuple, later.collect())) == whole
+    of = {n: n for n in range(60)}
+    for _ in of:
+        for a, b in pairs:
+            of[a] = of[b] = min(of[a], of[b])
+    assert whole == sorted((n, c) for n, c in of.items() if n != c)
