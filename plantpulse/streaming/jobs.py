@@ -9,8 +9,9 @@ the batch is retried rather than skipped.  Empty micro-batches write nothing.
 
 The window jobs keep per-device window state with a watermark on event time
 and emit changed windows in update mode; their table resolves the newest row
-per window key when read.  ``LateRowCounter`` reports how many rows each
-windowed job dropped as late.
+per window key when read.  ``LateRowCounter`` follows what each windowed job
+read, and ``input_and_late`` tells how many readings came too late for their
+window.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from plantpulse.settings import TEMP_THRESHOLD_C, VIBRATION_THRESHOLD_HZ, WATERM
 from plantpulse.sinks.archive import batch_manifest, write_archive
 from plantpulse.sinks.store import BATCH_COLUMN, BatchTable, batch_label, latest_by_key, run_number
 
+MEASURES = ("temperature", "humidity", "pressure", "vibration")
+READINGS_METRIC = "accepted_readings"
 QUARANTINE_COLUMNS = ("partition", "offset", "kafka_timestamp", "raw_payload", "reason")
 
 log = logging.getLogger("plantpulse.streaming")
@@ -95,8 +98,10 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
     query = name or f"metrics_{duration.replace(' ', '_')}"
     table = BatchTable(spark, table_path)
     changelog = BatchTable(spark, changelog_path) if changelog_path else None
-    readings = accepted_readings(parse_readings(source)).withWatermark("event_time", watermark)
-    metrics = window_metrics(readings, duration, slide)
+    readings = accepted_readings(parse_readings(source)).select("device_id", "event_time", *MEASURES)
+    # A reading without any time has no window, so it can't be late for one.
+    counted = readings.observe(READINGS_METRIC, F.count("event_time").alias("readings"))
+    metrics = window_metrics(counted.withWatermark("event_time", watermark), duration, slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -205,30 +210,48 @@ def start_feed_totals_stream(source: DataFrame, table_path: str, checkpoint: str
 
 
 class LateRowCounter(StreamingQueryListener):
-    """Sums the rows each stateful query dropped because they arrived behind the watermark."""
+    """Sums what each query read over its whole life in this session, by query id.
+
+    ``seen`` counts source rows and ``accepted`` the readings that have a
+    window.  ``dropped`` is Spark's own count of late rows.  Spark counts them
+    after partial aggregation, so several readings of one window can be one row.
+    """
 
     def __init__(self):
-        self._lock = threading.Lock()
+        self._changed = threading.Condition()
+        self._ended: set[str] = set()
         self.dropped: dict[str, int] = {}
         self.seen: dict[str, int] = {}
+        self.accepted: dict[str, int] = {}
 
     def onQueryStarted(self, event):
         pass
 
     def onQueryProgress(self, event):
         p = event.progress
+        key = str(p.id)
         n = sum(int(op.numRowsDroppedByWatermark or 0) for op in p.stateOperators)
-        with self._lock:
-            self.dropped[p.name] = self.dropped.get(p.name, 0) + n
-            self.seen[p.name] = self.seen.get(p.name, 0) + int(p.numInputRows or 0)
+        observed = p.observedMetrics.get(READINGS_METRIC)
+        with self._changed:
+            self.dropped[key] = self.dropped.get(key, 0) + n
+            self.seen[key] = self.seen.get(key, 0) + int(p.numInputRows or 0)
+            self.accepted[key] = self.accepted.get(key, 0) + int(observed["readings"] or 0 if observed else 0)
         if n:
-            log.warning("stream %s dropped %d late rows in micro-batch %s", p.name, n, p.batchId)
+            log.warning("stream %s dropped late rows in micro-batch %s", p.name, p.batchId)
 
     def onQueryIdle(self, event):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def wait_for_end(self, query: StreamingQuery, seconds: float = 120) -> None:
+        """Reports arrive in order but late; the one of the query's end is the last."""
+        with self._changed:
+            if not self._changed.wait_for(lambda: str(query.runId) in self._ended, seconds):
+                raise TimeoutError(f"no report of the end of stream {query.name} within {seconds} s")
 
 
 _TRACKERS: dict[int, LateRowCounter] = {}
@@ -244,15 +267,24 @@ def track_late_rows(spark: SparkSession) -> LateRowCounter:
 
 
 def dropped_rows(query: StreamingQuery) -> int:
-    """Rows a query dropped as late, over its retained progress reports.
+    """Rows a query dropped as late, by Spark's count over its retained progress reports.
 
     Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates``
-    reports; ``LateRowCounter`` counts over a query's whole life.
+    reports; ``input_and_late`` counts readings over a query's whole life.
     """
     return sum(int(op.numRowsDroppedByWatermark or 0)
                for p in query.recentProgress for op in p.stateOperators)
 
 
-def input_rows(query: StreamingQuery) -> int:
-    """Rows a query read, over its retained progress reports."""
-    return sum(int(p.numInputRows or 0) for p in query.recentProgress)
+def input_and_late(query: StreamingQuery, spark: SparkSession, table_path: str) -> tuple[int, int]:
+    """Rows that an ended metrics query read, and readings that came too late for their window.
+
+    A reading is late if no window of the table counts it.  This holds for
+    tumbling windows and a table that the query has filled in this session.
+    """
+    counter = track_late_rows(spark)
+    counter.wait_for_end(query)
+    kept = 0
+    if BatchTable(spark, table_path).written() is not None:
+        kept = read_metrics_table(spark, table_path).agg(F.sum("reading_count")).first()[0] or 0
+    return counter.seen.get(query.id, 0), counter.accepted.get(query.id, 0) - kept
