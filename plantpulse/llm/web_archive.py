@@ -169,11 +169,13 @@ def salvage(source, size: int, start: int = 0, end: int | None = None) -> Iterat
     """Records and gaps of one archive as (offset, end, gap reason, *record).
 
     Covers the records that start in [start, end).  Gaps belong to the range
-    that holds the damaged record's start.
+    that holds the damaged record's start.  A later range can't see a record
+    whose first bytes are damaged, so the range that ends before such a gap
+    reports it.
     """
     end = size if end is None else min(end, size)
     at = next_record(source, start, size) if start else 0
-    while at < end:
+    while at < end or at < size and not _starts_record(source, at):
         try:
             source.seek(at)
             data, after = _plain(source, at) if source.read(len(VERSION)) == VERSION else _member(source, at)

@@ -34,6 +34,21 @@ def test_splits_read_each_record_once():
     assert found == payloads
 
 
+def test_splits_report_the_gaps_of_a_whole_read():
+    _, records = make_records(9)
+    for i in (0, 2, 4, 5, 8):  # deliberately corrupted at their first bytes, or in the middle
+        at = len(records[i]) // 2 if i == 4 else 0
+        records[i] = records[i][:at] + b"\0\0\0" + records[i][at + 3:]
+    data = b"".join(records)
+    read = lambda *part: list(web_archive.salvage(io.BytesIO(data), len(data), *part))
+    whole = read()
+    assert len([r for r in whole if r[2]]) == 4 and whole[-1][1] == len(data)
+    for at in range(1, len(data)):
+        assert read(0, at) + read(at) == whole
+    for width in (50, 333):
+        assert [r for at in range(0, len(data), width) for r in read(at, at + width)] == whole
+
+
 def test_equal_pages_revisit_the_first(spark):
     big = "<html>" + "x" * 200
     pages = spark.createDataFrame([(3, "u", big), (1, None, big), (2, "u", "small"), (5, "u", "small"), (4, "u", None)],
