@@ -9,9 +9,10 @@ iteration is one aggregation over the documents' sizes.
 
 Rates then become copies.  A document is taken ``floor(rate)`` times, and
 once more if it comes early enough in a pseudo-random order in which a large
-fraction comes early.  The order is cut into bands, so that running totals
-never need a whole source in one task.  One document per source is taken in
-part, which makes the source meet its target to the word.
+fraction comes early.  The order is cut into small bands with stored totals.
+They tell in which band a source reaches its target; only there are documents
+counted one by one.  One document per source is taken in part, which makes the
+source meet its target to the word.
 """
 
 from __future__ import annotations
@@ -56,9 +57,9 @@ def _rate(cap: float) -> Column:
     return F.least(F.lit(cap), F.col("prior") * F.exp("multiplier"))
 
 
-def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     right = sources.withColumnRenamed("source", "of_source")
-    return rows.join(right, rows["source"].eqNullSafe(right["of_source"])).drop("of_source")
+    return rows.join(right, rows["source"].eqNullSafe(right["of_source"]), how).drop("of_source")
 
 
 def balance(sizes: DataFrame, targets: DataFrame, cap: float = 2.0, tolerance: float = 1e-3,
@@ -95,13 +96,20 @@ def balance(sizes: DataFrame, targets: DataFrame, cap: float = 2.0, tolerance: f
 
 
 def _placed(rows: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
-    """Each row's rate, its whole copies, and its turn and band in the order of extra copies."""
+    """Each row's rate, its whole copies, and its place (turn, then chance) and band in the order of extra copies.
+
+    Extra copies are due up to a turn of about 1.  Half of the bands cover
+    turns below 2; the others deal out all later rows by chance, so that no
+    rate puts much of a source into one band.
+    """
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) + 0.5) / 2**40
     rated = _with_source(rows, sources).withColumn("rate", _rate(cap)).withColumn("whole", F.floor("rate"))
     turned = rated.withColumns({
-        "turn": F.least(chance / F.greatest(F.col("rate") - F.col("whole"), F.lit(1e-9)), F.lit(2.0)),
-        "room": F.when(F.col("whole") < cap, F.col("size")).otherwise(0)})
-    return turned.withColumn("band", F.least(F.floor(F.col("turn") * (BANDS / 2)), F.lit(BANDS - 1)))
+        "chance": chance,
+        "turn": F.least(chance / F.greatest(F.col("rate") - F.col("whole"), F.lit(1e-9)), F.lit(2.0))})
+    half = BANDS // 2
+    return turned.withColumn("band", F.when(F.col("turn") < 2, F.floor(F.col("turn") * (half / 2))).otherwise(
+        half + F.floor(F.col("chance") * half)))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, cap: int = 2,
@@ -115,27 +123,29 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     gets an extra copy.  ``prior`` is each document's preferred rate, 1 by
     default.  Reruns over the same rows agree.
     """
-    whole_row = [F.struct("*").alias("row")] if with_rows else []
-    rows = docs.select("doc_id", "source", count_words("text").alias("size"),
-                       (F.lit(1.0) if prior is None else prior.cast("double")).alias("prior"), *whole_row)
-    sizes = stored(rows.select("doc_id", "source", "size", "prior"), "mix-sizes")
+    preferred = (F.lit(1.0) if prior is None else prior.cast("double")).alias("prior")
+    sizes = stored(docs.select("doc_id", "source", count_words("text").alias("size"), preferred), "mix-sizes")
     sources = balance(sizes, source_targets(sizes, weights, share, cap), cap)
 
-    placed_sizes = _placed(sizes, sources, cap)
-    sums = placed_sizes.groupBy("source", "band").agg(
-        F.sum("room").alias("room"), F.sum(F.col("whole") * F.col("size")).alias("fixed"))
-    of_source = Window.partitionBy("source")
+    room = F.when(F.col("whole") < cap, F.col("size")).otherwise(0)
     before = Window.unboundedPreceding, -1
-    bands = stored(sums.select(
-        F.col("source").alias("b_source"), F.col("band").alias("b_band"), F.sum("fixed").over(of_source).alias("fixed"),
-        F.coalesce(F.sum("room").over(of_source.orderBy("band").rowsBetween(*before)), F.lit(0)).alias("earlier")),
-        "mix-bands")
-
-    placed = _placed(rows, sources, cap) if with_rows else placed_sizes
-    joined = placed.join(bands, placed["source"].eqNullSafe(bands["b_source"]) & (F.col("band") == F.col("b_band")))
-    in_band = Window.partitionBy("b_source", "b_band").orderBy("turn", "doc_id").rowsBetween(*before)
-    left = F.round("target").cast("long") - F.col("fixed") - F.col("earlier") - F.coalesce(F.sum("room").over(in_band), F.lit(0))
-    chosen = joined.withColumn("extra", F.greatest(F.lit(0), F.least(left, F.col("room"))))
+    sums = _placed(sizes, sources, cap).groupBy("source", "band").agg(
+        F.sum(room).alias("room"), F.sum(F.col("whole") * F.col("size")).alias("fixed"), F.max("target").alias("target"))
+    of_source = Window.partitionBy("source")
+    left = F.round("target").cast("long") - F.sum("fixed").over(of_source) - F.coalesce(
+        F.sum("room").over(of_source.orderBy("band").rowsBetween(*before)), F.lit(0))
+    # The first band that doesn't fit whole. All before it are taken, none after it.
+    edges = sums.withColumn("left", left).filter("left < room").groupBy("source").agg(F.min(F.struct("band", "left")).alias("edge"))
+    sources = stored(_with_source(sources, edges, "left"), "mix-edges")
+
+    rows = docs.select("doc_id", "source", preferred, F.struct("*").alias("row")) if with_rows else sizes
+    placed, edge = _placed(rows, sources, cap), F.coalesce("edge.band", F.lit(BANDS))
+    sized = lambda part: (part.withColumn("size", count_words("row.text")) if with_rows else part).withColumn("room", room)
+    settled = sized(placed.filter(F.col("band") != edge)).withColumn("extra", F.when(F.col("band") < edge, F.col("room")).otherwise(0))
+    in_band = Window.partitionBy("source", "band").orderBy("turn", "chance", "doc_id").rowsBetween(*before)
+    counted = F.col("edge.left") - F.coalesce(F.sum("room").over(in_band), F.lit(0))
+    crossed = sized(placed.filter(F.col("band") == edge)).withColumn("extra", F.greatest(F.lit(0), F.least(counted, F.col("room"))))
+    chosen = settled.unionByName(crossed)
     once_more = (F.col("extra") > 0) & (F.col("extra") == F.col("size"))
     return chosen.select(
         "doc_id", "size", "source_size", "target", "rate",

@@ -117,6 +117,30 @@ def test_mix_meets_targets_and_limits(docs, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_no_rate_crowds_a_band_of_the_mix(spark):
+    rates = [1.0, 1.1, 1.9, 2.0, 0.01]
+    sources = spark.createDataFrame([(str(r), float(np.log(r))) for r in rates], "source string, multiplier double")
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(1.0).alias("prior"), F.explode(
+        F.array(*[F.lit(str(r)) for r in rates])).alias("source"))
+    most = mixing._placed(rows, sources, 2).groupBy("source", "band").count().groupBy("source").agg(F.max("count")).collect()
+    assert len(most) == len(rates) and all(n < 60 for _, n in most)
+
+
+def test_mix_keeps_rows_and_meets_targets_at_many_rates(spark):
+    rows = [(i, "w " * (1 + i % 7), "abc"[i % 3], "", i) for i in range(3000)]
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "test-docs")
+    for weights in ((3, 1, 2), (1, 1, 1), (9, 1, 1)):
+        taken, target = collections.Counter(), {}
+        found = mixing.mix(docs, weights, with_rows=True).collect()
+        assert sorted(r.doc_id for r in found) == list(range(3000))
+        for r in found:
+            assert r.row.doc_id == r.doc_id and r.size == 1 + r.doc_id % 7
+            taken[r.row.source] += r.taken
+            target[r.row.source] = r.target
+        assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+        assert sum(r.part_words > 0 for r in found) <= 3
+
+
 def test_near_copies_share_a_class(docs, nothing):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert classes[7] == classes[8] == 7 and classes[9] == 9
