@@ -12,7 +12,8 @@ once more if it comes early enough in a pseudo-random order in which a large
 fraction comes early.  The order is cut into small bands with stored totals.
 They tell in which band a source reaches its target; only there are documents
 counted one by one.  One document per source is taken in part, which makes the
-source meet its target to the word.
+source meet its target to the word.  Where texts must stay whole, that document
+is rounded to a whole extra copy or none, whichever is nearer to the target.
 """
 
 from __future__ import annotations
@@ -113,13 +114,13 @@ def _placed(rows: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, cap: int = 2,
-        prior: Column | None = None, with_rows: bool = False) -> DataFrame:
+        prior: Column | None = None, with_rows: bool = False, whole_texts: bool = False) -> DataFrame:
     """How often each document is taken, one row per row of ``docs``.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``,
     ``rate``, ``copies`` (whole ones), ``part_words`` (words of one more,
     partial copy) and ``taken`` (words in all); ``with_rows`` adds the
-    document as the struct ``row``.  A null or empty text has size 0 and never
+    document as the struct ``row``.  With ``whole_texts`` no copy is partial.  A null or empty text has size 0 and never
     gets an extra copy.  ``prior`` is each document's preferred rate, 1 by
     default.  Reruns over the same rows agree.
     """
@@ -145,6 +146,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     in_band = Window.partitionBy("source", "band").orderBy("turn", "chance", "doc_id").rowsBetween(*before)
     counted = F.col("edge.left") - F.coalesce(F.sum("room").over(in_band), F.lit(0))
     crossed = sized(placed.filter(F.col("band") == edge)).withColumn("extra", F.greatest(F.lit(0), F.least(counted, F.col("room"))))
+    if whole_texts:
+        crossed = crossed.withColumn("extra", F.when(F.col("extra") * 2 >= F.col("size"), F.col("size")).otherwise(0))
     chosen = settled.unionByName(crossed)
     once_more = (F.col("extra") > 0) & (F.col("extra") == F.col("size"))
     return chosen.select(
@@ -155,17 +158,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
         *(["row"] if with_rows else []))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, cap: int = 2) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, cap: int = 2,
+                    whole_texts: bool = False) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as it is taken.
 
     A partial copy is the document's first ``part_words`` words with the white
-    space between them.
+    space between them.  With ``whole_texts`` there is none.
     """
     word = SPACE_RUN[:-1] + "*+[^" + SPACE_RUN[1:-1] + "++"
     part = F.regexp_substr("row.text", F.concat(F.lit(f"^(?:{word}){{"), F.col("part_words"), F.lit("}+")))
     texts = F.concat(F.array_repeat(F.col("row.text"), F.col("copies").cast("int")),
                      F.when(F.col("part_words") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))
-    taken = mix(docs, weights, share, cap, with_rows=True).select("row", F.explode(texts).alias("piece"))
+    taken = mix(docs, weights, share, cap, with_rows=True, whole_texts=whole_texts).select("row", F.explode(texts).alias("piece"))
     return taken.select(F.col("row").withField("text", F.col("piece")).alias("row")).select("row.*")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from plantpulse.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_rules, token_files
 from plantpulse.llm.text import stored
 from plantpulse.session import work_dir
@@ -141,6 +142,15 @@ def test_mix_keeps_rows_and_meets_targets_at_many_rates(spark):
         assert sum(r.part_words > 0 for r in found) <= 3
 
 
+def test_corpus_mix_cuts_no_text(spark, docs):
+    mixed = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect())
+    assert all(text == texts()[i] and n <= 2 for (i, text), n in mixed.items())
+    exact = mixing.mix(docs).collect()
+    assert any(r.part_words for r in exact)
+    for r in exact:
+        assert mixed[r.doc_id, texts()[r.doc_id]] == r.copies + (r.part_words > 0 and 2 * r.part_words >= r.size)
+
+
 def test_near_copies_share_a_class(docs, nothing):
     classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert classes[7] == classes[8] == 7 and classes[9] == 9
