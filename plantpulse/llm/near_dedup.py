@@ -10,9 +10,9 @@ a coordinate with the probability of their (weighted) similarity.
 Texts that agree on a whole band of coordinates are candidates.  They are
 compared exactly, by their sets of shingle hashes, and links join texts into
 classes.  A crowded band doesn't make all pairs.  Every text is compared with
-the band's first one, which joins large groups.  Only texts that are still in
-different classes are then compared with the next ones, and only if they can
-be similar enough.  Two exact bounds tell: shingles that no other such text
+the band's first one, which joins large groups.  Then the texts outside the
+band's largest class are compared with those of other classes, a few at first,
+and only if the two can be similar enough.  Two exact bounds tell: shingles that no other such text
 holds limit the overlap, and each bit in which two parity maps differ stands
 for at least one shingle that only one of the texts has.
 
@@ -253,10 +253,24 @@ def linkable(nodes: DataFrame, sets: DataFrame, similarity: float = SIMILARITY)
 
 
 def _split_bands(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of bands that hold more than one class, with their ``class_id``."""
+    """The members of bands that hold more than one class, with their ``class_id`` and whether it is the band's ``largest``."""
     named = members.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("class_id", F.coalesce("class_id", "doc"))
-    split = named.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low <> high")
-    return named.join(split.select("key"), "key", "left_semi")
+    sizes = named.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    split = sizes.groupBy("key").agg(F.max(F.struct("n", "class_id")).alias("top"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+    return named.join(split.select("key", "top"), "key").withColumn("largest", F.col("class_id") == F.col("top.class_id")).drop("top")
+
+
+def _with_places(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``_split_bands`` with a ``place`` for each member outside its band's largest class, null for the others.
+
+    Two texts of different classes are never both in the largest one, so
+    comparing the placed texts with all others misses no pair.
+    """
+    split = _split_bands(members, classes)
+    # Texts with the fewest shingles of their own come first: the original that copies vary joins most at once.
+    order = Window.partitionBy("key").orderBy(F.col("size") - F.col("shared"), "doc")
+    placed = split.filter(~F.col("largest")).withColumn("place", F.row_number().over(order))
+    return placed.unionByName(split.filter("largest").withColumn("place", F.lit(None).cast("int"))).drop("largest")
 
 
 def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -270,26 +284,26 @@ def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     classes = components(links)
     apart = stored(_split_bands(members.select("key", "doc"), classes).select("key", "doc"), "bands-apart")
     apart = stored(apart.join(linkable(apart.select("doc").distinct(), sets), "doc"), "bands-apart")
-    # Texts with the fewest shingles of their own come first: the original that copies vary joins most of them at once.
-    order = F.col("size") - F.col("shared"), F.col("doc")
-    done, more = 0, 1
+    more = 1
     while True:
-        ranked = stored(_split_bands(apart, classes).withColumn(
-            "place", F.row_number().over(Window.partitionBy("key").orderBy(*order))).filter(F.col("place") > done), "band-places")
+        ranked = stored(_with_places(apart, classes), "band-places")
         if ranked.isEmpty():
             return classes
-        heads = ranked.filter(F.col("place") <= done + more).select(
+        heads = ranked.filter(F.col("place") <= more).select(
             "key", F.col("doc").alias("a"), F.col("place").alias("head"), F.col("class_id").alias("of_head"),
             F.col("size").alias("head_size"), F.col("shared").alias("head_shared"), F.col("parity").alias("head_parity"))
         differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("head_parity")[i])) for i in range(PARITY_WORDS))
         overlap, sizes = F.least("shared", "head_shared"), F.col("size") + F.col("head_size")
-        possible = (F.col("place") > F.col("head")) & (F.col("class_id") != F.col("of_head")) & (
+        possible = (F.col("place").isNull() | (F.col("place") > F.col("head"))) & (F.col("class_id") != F.col("of_head")) & (
             overlap >= SIMILARITY * (sizes - overlap)) & (sizes - differing >= SIMILARITY * (sizes + differing))
-        pairs = stored(ranked.join(heads, "key").filter(possible).select("a", F.col("doc").alias("b")).distinct(), "near-pairs")
+        pairs = stored(ranked.join(heads, "key").filter(possible).select(
+            F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct(), "near-pairs")
         found = stored(similar_pairs(pairs, sets), "near-links")
         if not found.isEmpty():
             classes = joined_classes(classes, found)
-        done, more = done + more, more * 8
+        # These heads have met all others of their bands.
+        apart = ranked.filter(F.col("place").isNull() | (F.col("place") > more)).select("key", "doc", "size", "shared", "parity")
+        more *= 8
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -236,6 +236,16 @@ def test_crowded_bands_lose_no_link(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_texts_of_a_large_class_are_not_paired_with_each_other(spark):
+    members = spark.createDataFrame([(k, d, 100, 90, [0]) for k, docs in ((1, range(50)), (2, range(10, 40)), (3, (3, 60, 61)))
+                                     for d in docs], "key long, doc long, size int, shared int, parity array<long>")
+    classes = spark.createDataFrame([(d, 0) for d in range(1, 49)], "node long, class_id long")
+    found = near_dedup._with_places(members, classes).collect()
+    assert collections.Counter(r.key for r in found) == {1: 50, 3: 3}
+    assert sorted((r.key, r.place) for r in found if r.place) == [(1, 1), (3, 1), (3, 2)]
+    assert [r.doc for r in found if r.key == 1 and r.place] == [49]
+
+
 def test_links_added_later_give_the_same_classes(spark):
     rng = np.random.default_rng(3)
     pairs = [tuple(map(int, p)) for p in rng.integers(0, 60, (45, 2))]
