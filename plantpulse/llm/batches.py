@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+def row_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that begin a new one once ``text`` has filled ``most_bytes``."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 100)
+        at = 0
+        while at < batch.num_rows:
+            end = int(np.searchsorted(size, (size[at - 1] if at else 0) + most_bytes)) + 1
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], most_chars: int = 2_000_000) -> Iterator[tuple[list, ...]]:
     """The columns of a few rows at a time, as lists; the last column is the text, null as the empty one.
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.llm.batches import row_slices
 from plantpulse.llm.near_dedup import mixed
 from plantpulse.llm.text import SPACE_RUN, read_documents, stored
 from plantpulse.llm.workers import send_package
@@ -30,6 +31,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16  # hashed letter features
 AFFIX = 3
 BLOCK = 128
+SPREADS = 10  # a text's letters may be rarer than usual by so many standard deviations of the labelled ones
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -133,6 +135,8 @@ class Tagger:
     lexicon: dict[str, int]
     lexicon_weights: np.ndarray
     transitions: np.ndarray
+    letter_chances: np.ndarray  # log of each letter feature's share in training
+    familiar: tuple[float, float] = (0.0, -np.inf)  # how common a labelled text's letters are, and the least accepted
     known: dict[str, int] = field(default_factory=dict, repr=False)
     known_scores: np.ndarray | None = field(default=None, repr=False)
 
@@ -142,7 +146,9 @@ class Tagger:
     def word_scores(self, words: list[str]) -> np.ndarray:
         features, starts = letter_features(words)
         entry = np.array([self.lexicon.get(w, -1) for w in words])
-        return np.add.reduceat(self.letters[features], starts) + np.where(entry[:, None] >= 0, self.lexicon_weights[entry], 0.0)
+        scores = np.add.reduceat(self.letters[features], starts) + np.where(entry[:, None] >= 0, self.lexicon_weights[entry], 0.0)
+        common = np.add.reduceat(self.letter_chances[features], starts) / np.diff(np.append(starts, len(features)))
+        return np.column_stack([scores, common])
 
     def forget(self) -> None:
         """Free the scores of words met so far: an idle Python worker keeps its model."""
@@ -150,12 +156,12 @@ class Tagger:
 
     def _scores(self, words: list[str]) -> np.ndarray:
         if len(self.known) > 500_000 or self.known_scores is None:
-            self.known, self.known_scores = {}, np.zeros((0, len(self.languages)))
+            self.known, self.known_scores = {}, np.zeros((0, len(self.languages) + 1))
         new = list(set(words).difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             if len(self.known) > len(self.known_scores):
-                grown = np.zeros((2 * len(self.known), len(self.languages)))
+                grown = np.zeros((2 * len(self.known), len(self.languages) + 1))
                 grown[:len(self.known_scores)] = self.known_scores
                 self.known_scores = grown
             self.known_scores[len(self.known) - len(new):len(self.known)] = self.word_scores(new)
@@ -163,12 +169,24 @@ class Tagger:
 
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Language probabilities of every word of every text; none for a text without words."""
+        return self.judge(texts)[0]
+
+    def judge(self, texts: list[list[str]]) -> tuple[list[np.ndarray], list[bool]]:
+        """``label``'s probabilities, and which texts are written like the labelled ones.
+
+        Letters of a language never taught are rare combinations in all of
+        those taught.  A short text counts as if 20 usual words followed it.
+        """
         lengths = np.array([len(t) for t in texts], np.int64)
         full = lengths[lengths > 0]
         if not len(full):
-            return [np.zeros((0, len(self.languages)))] * len(texts)
-        found = posteriors(self._scores([w for t in texts for w in t]), full, self.transitions)
-        return np.split(found, np.cumsum(lengths)[:-1])
+            return [np.zeros((0, len(self.languages)))] * len(texts), [False] * len(texts)
+        scores = self._scores([w for t in texts for w in t])
+        found = posteriors(scores[:, :-1], full, self.transitions)
+        usual, least = self.familiar
+        common = np.array([c.sum() for c in np.split(scores[:, -1], np.cumsum(lengths)[:-1])])
+        alike = (common + 20 * usual) / (lengths + 20) >= least
+        return np.split(found, np.cumsum(lengths)[:-1]), list(alike & (lengths > 0))
 
 
 def train(sequences: list[list[tuple[str, str]]], epochs: int = 40, rate: float = 0.1, decay: float = 1e-4) -> Tagger:
@@ -186,7 +204,9 @@ def train(sequences: list[list[tuple[str, str]]], epochs: int = 40, rate: float
     owner = np.repeat(np.arange(len(distinct)), np.diff(np.append(starts, len(features))))
 
     n = len(languages)
-    model = Tagger(languages, np.zeros((BUCKETS, n)), lexicon, np.zeros((max(1, len(lexicon)), n)), np.zeros((n, n)))
+    letter_counts = np.bincount(features, counts[owner], BUCKETS) + 0.1
+    model = Tagger(languages, np.zeros((BUCKETS, n)), lexicon, np.zeros((max(1, len(lexicon)), n)), np.zeros((n, n)),
+                   np.log(letter_counts / letter_counts.sum()))
     weights = [model.letters, model.lexicon_weights, model.transitions]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     inner = np.ones(len(words), bool)
@@ -195,7 +215,7 @@ def train(sequences: list[list[tuple[str, str]]], epochs: int = 40, rate: float
     seen = np.zeros((n, n))
     np.add.at(seen, (gold[later - 1], gold[later]), 1)
     for epoch in range(1, epochs + 1):
-        scores = model.word_scores(distinct)[place]
+        scores = model.word_scores(distinct)[place, :n]
         e, forward, backward = messages(scores, lengths, model.transitions)
         miss = -_norm(forward * backward)
         miss[np.arange(len(gold)), gold] += 1
@@ -209,6 +229,8 @@ def train(sequences: list[list[tuple[str, str]]], epochs: int = 40, rate: float
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w += rate * (m / (1 - 0.9**epoch)) / (np.sqrt(v / (1 - 0.99**epoch)) + 1e-8)
+    common = np.add.reduceat(model.word_scores(distinct)[place, n], np.cumsum(lengths) - lengths) / lengths
+    model.familiar = (float(common.mean()), float(common.mean() - SPREADS * max(common.std(), 0.05)))
     return model
 
 
@@ -218,7 +240,7 @@ def labelled_stretches(docs: DataFrame, per_language: int = 400, words: int = 60
     Documents are picked by a hash of their id and text.  A stretch starts at
     a pseudo-random word.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages")
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) / 2**30
     picked = labelled.join(sizes, "lang").filter(chance < per_language / F.col("n"))
@@ -279,10 +301,12 @@ def identify(docs: DataFrame, model: Tagger | None, slice_chars: int = 2_000_000
     return docs.select("doc_id", "text").mapInArrow(run, out)
 
 
-def keep_identified(docs: DataFrame, model: Tagger | None, least_share: float = 1 / 3, slice_rows: int = 512) -> DataFrame:
-    """The rows of ``docs`` whose main language makes up at least that share of their words.
+def keep_identified(docs: DataFrame, model: Tagger | None, least_share: float = 1 / 3) -> DataFrame:
+    """The rows of ``docs`` in a language that the model was taught.
 
-    Texts without a letter go; without a model every text with one stays.
+    Texts whose letters don't look like any of those languages go, and so do
+    texts without a letter or with a main language below ``least_share`` of
+    their words.  Without a model every text with a letter stays.
     """
     spark = docs.sparkSession
     send_package(spark)
@@ -290,15 +314,13 @@ def keep_identified(docs: DataFrame, model: Tagger | None, least_share: float =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, slice_rows):
-                part = batch.slice(at, slice_rows)
-                texts = [words_of(t) for t in part.column("text").to_pylist()]
-                if tagger:
-                    stays = [len(p) > 0 and p.mean(axis=0).max() >= least_share for p in tagger.label(texts)]
-                else:
-                    stays = [bool(t) for t in texts]
-                yield part.filter(pa.array(stays, pa.bool_()))
+        for part in row_slices(batches):
+            texts = [words_of(t) for t in part.column("text").to_pylist()]
+            if tagger:
+                stays = [bool(a and p.mean(axis=0).max() >= least_share) for p, a in zip(*tagger.judge(texts))]
+            else:
+                stays = [bool(t) for t in texts]
+            yield part.filter(pa.array(stays, pa.bool_()))
         if tagger:
             tagger.forget()
 

@@ -39,7 +39,7 @@ from plantpulse.llm.workers import send_package
 
 ORDER = 2
 PRIOR = 300.0  # held-out texts score best between 100 and 500
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 4_000_000
 RANGE_NGRAMS = 2_000_000  # an n-gram takes about 60 bytes while a range adds up
 
 _END = b"\n"  # no word holds white space

@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantpulse.llm.batches import id_types, row_slices
 from plantpulse.llm.text import read_documents, stored
 from plantpulse.llm.workers import send_package
 
@@ -116,48 +117,36 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _texts(batches: Iterator[pa.RecordBatch], most_chars: int = 2_000_000) -> Iterator[tuple[list, list[list[str]]]]:
-    """Ids and words of a bounded number of rows at a time."""
-    ids, words, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            text = text.as_py() or ""
-            ids.append(doc_id.as_py())
-            words.append(_WORDS.findall(text))
-            size += len(text)
-            if size > most_chars:
-                yield ids, words
-                ids, words, size = [], [], 0
-    if ids:
-        yield ids, words
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
+    """A bounded number of rows at a time, and the words of each."""
+    for part in row_slices(batches):
+        yield part, [_WORDS.findall(t or "") for t in part.column("text").to_pylist()]
+    _known.clear()  # an idle worker keeps no word hashes
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``words`` (a digest of the text's words) and ``keys`` (one per band, none without a word)."""
+    """``doc_id``, ``version`` (a hash of the text), ``words`` (a digest of its words) and ``keys`` (one per band, none without a word)."""
     send_package(docs.sparkSession)
-    id_type, arrow_id = _id_types(docs)
-    schema = pa.schema([("doc_id", arrow_id), ("words", pa.binary()), ("keys", pa.list_(pa.int64()))])
+    id_type, arrow_id = id_types(docs)
+    schema = pa.schema([("doc_id", arrow_id), ("version", pa.int64()), ("words", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words in _texts(batches):
+        for part, words in _texts(batches):
             digests = [xxhash.xxh3_128_digest(" ".join(w)) for w in words]
             sets = [shingles(w) for w in words]
             full = [i for i, s in enumerate(sets) if len(s)]
-            keys: list = [[] for _ in ids]
+            keys: list = [[] for _ in words]
             if full:
                 elements = np.concatenate([sets[i] for i in full])
                 owners = np.repeat(np.arange(len(full)), [len(sets[i]) for i in full])
                 found = band_keys(signatures(elements, np.ones(len(elements)), owners, len(full)))
                 for i, k in zip(full, found):
                     keys[i] = k
-            yield pa.RecordBatch.from_arrays([pa.array(ids, arrow_id), pa.array(digests, pa.binary()),
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(arrow_id), part.column("version"), pa.array(digests, pa.binary()),
                                               pa.array(keys, pa.list_(pa.int64()))], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, words binary, keys array<long>")
-
-
-def _id_types(docs: DataFrame) -> tuple[str, pa.DataType]:
-    return ("string", pa.string()) if docs.schema["doc_id"].dataType.simpleString() == "string" else ("long", pa.int64())
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        run, f"doc_id {id_type}, version long, words binary, keys array<long>")
 
 
 def parity_map(shingle_hashes: np.ndarray) -> np.ndarray:
@@ -168,13 +157,13 @@ def parity_map(shingle_hashes: np.ndarray) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``shingles`` (the text's distinct shingles as sorted 32-bit hashes) and their ``parity`` map."""
-    id_type, arrow_id = _id_types(docs)
+    id_type, arrow_id = id_types(docs)
     schema = pa.schema([("doc_id", arrow_id), ("shingles", pa.list_(pa.int32())), ("parity", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, words in _texts(batches):
+        for part, words in _texts(batches):
             sets = [np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32).view(np.int32)) for w in words]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, arrow_id), pa.array(sets, pa.list_(pa.int32())),
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(arrow_id), pa.array(sets, pa.list_(pa.int32())),
                                               pa.array([parity_map(s) for s in sets], pa.list_(pa.int64()))], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, shingles array<int>, parity array<long>")
@@ -182,7 +171,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets have at least that Jaccard similarity."""
-    id_type, arrow_id = _id_types(sets)
+    id_type, arrow_id = id_types(sets)
     schema = pa.schema([("a", arrow_id), ("b", arrow_id)])
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
 
@@ -307,7 +296,7 @@ def _classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every row's class: ``doc_id``, ``class_id`` (the class's least doc_id) and ``kept``.
+    """Every row's class: ``doc_id``, ``class_id`` (the class's least doc_id), ``kept`` and ``version`` (the text's xxhash64).
 
     A class holds all texts connected by links of a similarity of 0.8 or more,
     and their copies.  Texts without a word are copies of each other.  A text
@@ -320,16 +309,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = _classes(docs, texts.filter("doc_id is not null").select("doc_id", "keys"))
     of_text = stored(texts.join(classes, texts["doc_id"] == classes["node"], "left").select(
         "words", F.coalesce("class_id", "doc_id").alias("class_id")), "text-classes")
-    return sketches.select("doc_id", "words").join(of_text, "words").select(
-        "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"))
+    return sketches.select("doc_id", "version", "words").join(of_text, "words").select(
+        "doc_id", "class_id", F.coalesce(F.col("doc_id") == F.col("class_id"), F.col("class_id").isNull()).alias("kept"), "version")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the least doc_id of each class, all columns unchanged."""
-    gone = stored(near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct(), "near-copies")
+    """``docs`` with the least doc_id of each class, all columns unchanged.
+
+    Classes tell rows apart by doc_id.  Where rows of one doc_id, or without
+    any, hold different texts, all of them stay, so that no text is lost.
+    """
+    of_id = near_duplicates(docs).groupBy("doc_id").agg(
+        F.bool_or("kept").alias("kept"), (F.min("version") == F.max("version")).alias("one_text"))
+    gone = stored(of_id.filter("one_text and not kept").select("doc_id"), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates(read_documents(spark, root))
+    return near_duplicates(read_documents(spark, root)).drop("version")

@@ -91,16 +91,17 @@ class TokenFile:
         return data
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, file_bytes: int = 32_000_000) -> DataFrame:
     """Encode ``docs`` into files in ascending doc_id order; returns the list of files.
 
     One row per file: ``shard`` (order of the files), ``path``, ``documents``
-    and ``ids``.  Nulls come first.  A null text is one end id.  An empty
-    table writes no file.
+    and ``ids``.  A file takes about ``file_bytes`` of text.  Nulls come first.
+    A null text is one end id.  An empty table writes no file.
     """
     spark = docs.sparkSession
     words = load_vocabulary(spark, vocabulary)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0] or 0
+    tasks = 1 + size // file_bytes
     schema = pa.schema([("shard", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +146,7 @@ def read_token_files(listed: DataFrame, id_type: T.DataType = T.LongType()) -> D
 
 def token_output(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to files and report what the files hold."""
-    listed = write_token_files(read_documents(spark, root), work_dir(spark, "token-output"))
-    return read_token_files(listed).select(
+    docs = read_documents(spark, root)
+    listed = write_token_files(docs, work_dir(spark, "token-output"))
+    return read_token_files(listed, docs.schema["doc_id"].dataType).select(
         "doc_id", "start", (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from plantpulse.llm.batches import row_slices
 from plantpulse.llm.workers import send_package
 
 END_ID = 0
@@ -28,41 +29,48 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 _UNITS = re.compile(rf" ?[{_LETTERS}]+(?=[\s,.;:!?|&$%#*]|$)|\n(?=[{_LETTERS}])|\s*\S+|\s+")
 # Python counts these as white space, the tokenizer doesn't: such texts are encoded whole.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "[\x1c-\x1f]"
 
 
 class Encoder:
-    """Encodes lists of texts to little-endian 32-bit ids; remembers up to ``most_units`` units."""
+    """Encodes lists of texts to little-endian 32-bit ids; remembers units of about ``most_bytes`` in all."""
 
-    def __init__(self, vocabulary: str, most_units: int = 1_000_000):
+    def __init__(self, vocabulary: str, most_bytes: int = 40_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self._texts = Tokenizer.from_str(vocabulary)
-        self._words = Tokenizer.from_str(vocabulary)
-        for t in (self._texts, self._words):
-            t.encode_special_tokens = True  # their names in a document are ordinary text
-        self._words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._texts = self._tokenizer.pre_tokenizer
+        self._words = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Names of special tokens get an id of their own, wherever they stand in a text.
+        self._whole = re.compile("|".join([_SEPARATORS, *names]))
         self._known: dict[str, bytes] = {}
-        self._most = most_units
+        self._held, self._most = 0, most_bytes
 
-    def _learn(self, tokenizer: Tokenizer, units: list[str]) -> None:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def _learn(self, units: list[str], splits: pre_tokenizers.PreTokenizer) -> None:
+        self._tokenizer.pre_tokenizer = splits
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), ID).tobytes()
         at = 0
         for unit, own in zip(units, ids):
             end = at + ID.itemsize * len(own)
             self._known[unit] = flat[at:end]
             at = end
+        self._held += len(flat) + sum(map(len, units)) + 150 * len(units)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        units = [[t] if _SEPARATORS.search(t) else _UNITS.findall(t) for t in texts]
-        if len(self._known) > self._most:
-            self._known.clear()
+        units = [[t] if self._whole.search(t) else _UNITS.findall(t) for t in texts]
+        if self._held > self._most:
+            self.forget()
         new = set().union(*units).difference(self._known)
         words = [u for u in new if _WORD.fullmatch(u)]
-        self._learn(self._words, words)
-        self._learn(self._texts, list(new.difference(words)))
+        self._learn(words, self._words)
+        self._learn(list(new.difference(words)), self._texts)
         return [b"".join(map(self._known.__getitem__, u)) for u in units]
 
+    def forget(self) -> None:
+        """Free the remembered units: an idle worker keeps only its tokenizer."""
+        self._known, self._held = {}, 0
+
 
 _encoders: dict[int, Encoder] = {}
 
@@ -83,16 +91,15 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, slice_rows: int = 256) -> Iterator[tuple[object, bytes]]:
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[tuple[object, bytes]]:
     """(doc_id, ids with the end id) of each row of ``doc_id`` and ``text``; a null text is empty."""
     encoder = _encoder(vocabulary)
     end = np.array([END_ID], ID).tobytes()
-    for batch in batches:
-        for at in range(0, batch.num_rows, slice_rows):
-            part = batch.slice(at, slice_rows)
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
-                yield doc_id, ids + end
+    for part in row_slices(batches, 1_000_000):
+        texts = [t or "" for t in part.column("text").to_pylist()]
+        for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+            yield doc_id, ids + end
+    encoder.forget()
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:

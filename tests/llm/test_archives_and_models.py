@@ -5,6 +5,7 @@ import io
 from datetime import datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from plantpulse.llm import language_id, quality_model, web_archive
 from plantpulse.session import work_dir
@@ -97,6 +98,20 @@ def test_switching_text_is_labelled_word_by_word():
     assert list(labels) == [0, 0, 0, 1, 1, 1]
 
 
+def test_only_taught_languages_stay(spark, odd_dir):
+    """Foreign texts made up for the test, beside the corpus that the tagger is taught with."""
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw " * 3,
+               "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar akıl ve vicdana sahiptirler " * 3,
+               "Все люди рождаются свободными и равными в своем достоинстве и правах " * 3, "人人生而自由 在尊严和权利上一律平等 " * 9,
+               "xqzk vbrtw pqxj zzkv wqrt hjkx qpvz mxwq kkqz jvxw " * 5, "12 34 --", None]
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text", "lang").withColumn("n", F.lit(1))
+    rows = spark.createDataFrame([(-i, t, None, 2) for i, t in enumerate(foreign, 1)], docs.schema)
+    model = language_id.fit(docs)
+    assert language_id.keep_identified(rows, model).count() == 0
+    worded = docs.filter(F.col("text").rlike("[A-Za-z]{3}"))
+    assert language_id.keep_identified(worded, model).count() == worded.count()
+
+
 def test_quality_of_held_out_documents(spark, odd_dir):
     quality = {r.doc_id: r.quality for r in spark.read.parquet(f"{odd_dir}/labels.parquet").collect()}
     rows = quality_model.quality_scores(spark, odd_dir).collect()

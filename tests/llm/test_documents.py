@@ -2,16 +2,19 @@
 
 import collections
 import hashlib
+import os
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from plantpulse.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_rules, token_files
+from plantpulse.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_rules, token_files, tokens
+from plantpulse.llm.batches import row_slices
 from plantpulse.llm.text import stored
 from plantpulse.session import work_dir
 
@@ -158,6 +161,13 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_dropping_near_copies_keeps_other_texts_of_the_same_id(spark):
+    other = " ".join(f"else{i}" for i in range(90))
+    rows = [(2, BASE, "a", "", 1), (5, BASE.replace("word60", "new"), "a", "", 2), (5, other, "a", "", 3),
+            (6, other + " end", "a", "", 4), (7, BASE + " end", "a", "", 5), (7, BASE + " end", "a", "", 6)]
+    assert sorted(r.row for r in near_dedup.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()) == [1, 2, 3]
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.random.default_rng(0).integers(0, 2**63, 600, dtype=np.uint64)
     one, other = np.full(600, 2.0), np.full(600, 1.5)
@@ -167,13 +177,11 @@ def test_signatures_estimate_weighted_similarity():
 
 def reference_ids(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4").tobytes() for i, t in texts().items()}
 
 
 @pytest.fixture(scope="module")
 def ids():
-    import os
     return reference_ids(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -204,6 +212,20 @@ def test_packing_places_every_id_once(docs, nothing, ids):
     assert packing.pack(nothing).count() == 0
 
 
+def test_long_texts_are_encoded_a_few_at_a_time(ids):
+    batch = pa.record_batch({"doc_id": list(range(40)), "text": ["é" * 300_000, None, "a", "b"] * 10})
+    parts = list(row_slices(iter([batch, batch.slice(0, 0)]), 1_000_000))
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(40))
+    assert max(p.column("text").to_pylist().count("é" * 300_000) for p in parts) == 2
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read(), most_bytes=1000)
+    for i, text in texts().items():
+        assert encoder.encode([text or ""])[0] + b"\0\0\0\0" == ids[i]
+        assert encoder._held < 1_000_000
+    encoder.forget()
+    assert not encoder._known
+
+
 def test_parity_maps_never_overstate_the_difference():
     random = np.random.default_rng(5)
     for size in (1, 40, 3000):
