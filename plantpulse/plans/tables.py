@@ -31,7 +31,7 @@ def append_anomalies(stored: DataFrame, detected: DataFrame, table_path: str, ba
     replaces it instead of adding rows.
     """
     table = BatchTable(stored.sparkSession, table_path, base=stored, id_column="id",
-                       first_id=_max_id(stored) + 1)
+                       first_id=_max_id(stored) + 1, rules="anomaly_events")
     batch = detected.select(*ANOMALY_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
     table.write_batch(batch, batch_label(0, batch_id))
     return table.read(ANOMALY_TABLE_COLUMNS)

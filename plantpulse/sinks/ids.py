@@ -1,37 +1,31 @@
 """Dense row ids without a database sequence.
 
 ``with_dense_ids`` numbers the rows of a persisted DataFrame ``base, base+1,
-...`` like ``zipWithIndex``: it counts rows per partition (one small row per
-partition reaches the driver), turns the counts into offsets, and adds each
-row's position inside its partition.  Nothing but the counts leaves the
-executors.
+...`` like ``zipWithIndex``: it counts rows per partition, turns the counts
+into offsets and joins them back as a small table, one row per partition.
+Each row's id is its partition's offset plus its position inside the
+partition.  Nothing but the counts leaves the executors.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def partition_offsets(df: DataFrame) -> tuple[list[int], int]:
-    """Starting offset of each partition and the total row count."""
-    counts = dict(df.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    n = df.rdd.getNumPartitions()
-    offsets, total = [], 0
-    for p in range(n):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    return offsets, total
-
-
 def with_dense_ids(df: DataFrame, base: int, column: str = "id") -> tuple[DataFrame, int]:
     """``df`` with ids ``base .. base + rows - 1`` and the row count.  Persist ``df`` first."""
-    offsets, total = partition_offsets(df)
-    if not offsets:
+    placed = df.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_place", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT))
+    counts = sorted(map(tuple, placed.groupBy("_part").count().collect()))
+    ends = list(accumulate(n for _, n in counts))
+    if not ends:
         return df.withColumn(column, F.lit(None).cast("long")), 0
-    pid = F.spark_partition_id()
-    start = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_SHIFT)
-    return df.withColumn(column, F.lit(base).cast("long") + start + position), total
+    starts = [(part, base + end - n) for (part, n), end in zip(counts, ends)]
+    offsets = df.sparkSession.createDataFrame(starts, "_part int, _start long")
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(column, F.col("_start") + F.col("_place"))
+    return numbered.select(*df.columns, column), ends[-1]

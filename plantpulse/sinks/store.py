@@ -1,11 +1,19 @@
-"""Result tables as Parquet folders that are safe to replay.
+"""Result tables as Parquet folders that are safe to replay and to interrupt.
 
-A table is a folder.  Each write lands in its own sub-folder
-``_batch=<label>`` and replaces it, so writing the same micro-batch again
-(after a restart or a retried task) leaves one copy.  The label names the
-run and the micro-batch; run numbers kept with the table make labels of a
-new checkpoint differ from the old ones.  A small commit
-record per batch keeps the ids the batch was given, so a replay reuses them.
+A table is a folder with a commit log.  A write first reserves its ids, then
+puts its rows into a new folder ``_batch=<label>/attempt=<n>``, and last adds
+a record to ``_commits``.  Readers take only folders that the log names, the
+newest attempt of each label.  A crash between any two steps therefore leaves
+at most a gap in the ids and an unused folder, never half a batch or an id
+given twice.  Writing the same micro-batch again (after a restart or a retried
+task) leaves one copy.
+
+The label names the run and the micro-batch; run numbers kept with the table
+make labels of a new checkpoint differ from the old ones.  Records and markers
+appear under their name by a rename, so none is ever read half written.
+
+With ``rules`` a table fills the defaults of its columns and sets aside rows
+that break a column rule, in a table of their own with the reason.
 
 Keyed tables (``upsert``) keep every batch's rows and resolve the latest row
 per key when read: batches are ordered by label, newer wins.  The stored rows
@@ -16,21 +24,18 @@ at a time (one stream query or one batch job).
 from __future__ import annotations
 
 import json
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.operators.table_rules import apply_defaults, validate
 from plantpulse.sinks.ids import with_dense_ids
 
 BATCH_COLUMN = "_batch"
-
-
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
+ATTEMPT_COLUMN = "attempt"
+_COMMIT = re.compile(r"(.+?)(?:\.(\d+))?\.json")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -40,13 +45,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system of ``path``."""
+    """Write a small text file through the Hadoop file system of ``path``.
+
+    The text is written under another name and renamed, which replaces an
+    earlier file in one step: a reader finds the old text or the new one.
+    """
     fs, p = _hadoop_fs(spark, path)
-    out = fs.create(p, True)
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    target = fs.makeQualified(p)
+    draft = hadoop.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(draft, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -68,10 +85,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, without hidden ones such as unfinished texts."""
     fs, p = _hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    return [n for n in (s.getPath().getName() for s in fs.listStatus(p)) if not n.startswith(".")]
 
 
 def batch_label(run: int, batch_id: int) -> str:
@@ -99,65 +117,89 @@ class BatchTable:
     """An append-only table written one labelled batch at a time."""
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None,
-                 id_column: str | None = None, first_id: int = 1):
+                 id_column: str | None = None, first_id: int = 1, rules: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
         self.id_column = id_column
         self.first_id = first_id
+        self.rules = rules
+
+    def set_aside(self) -> BatchTable:
+        """The rows that broke a column rule, with the reason in ``violation``."""
+        return BatchTable(self.spark, f"{self.path}/_set_aside")
 
-    # Commit records: one small JSON file per batch under _commits/.
-    def _commit_path(self, label: str) -> str:
-        return f"{self.path}/_commits/{label}.json"
+    def _commits(self) -> dict[str, int]:
+        """The newest committed attempt of each label."""
+        found: dict[str, int] = {}
+        for name in list_names(self.spark, f"{self.path}/_commits"):
+            label, attempt = _COMMIT.fullmatch(name).groups("0")
+            found[label] = max(int(attempt), found.get(label, 0))
+        return found
+
+    def _commit_path(self, label: str, attempt: int) -> str:
+        return f"{self.path}/_commits/{label}{f'.{attempt}' if attempt else ''}.json"
 
     def _committed(self, label: str) -> dict | None:
-        text = read_text(self.spark, self._commit_path(label))
-        return json.loads(text) if text else None
+        attempt = self._commits().get(label)
+        return None if attempt is None else json.loads(read_text(self.spark, self._commit_path(label, attempt)))
 
     def _next_id(self) -> int:
         """The first id not yet given out, kept in one small file so each batch reads O(1)."""
         text = read_text(self.spark, f"{self.path}/_ids/next")
-        return max(self.first_id, int(text)) if text else self.first_id
+        return self.first_id if text is None else max(self.first_id, int(text))
 
-    def _advance_ids(self, end: int) -> None:
+    def _reserve_ids(self, end: int) -> None:
         if end > self._next_id():
             write_text(self.spark, f"{self.path}/_ids/next", str(end))
 
+    def _write_rows(self, df: DataFrame, folder: str) -> None:
+        df.write.parquet(folder)
+
+    def _commit(self, label: str, attempt: int, first: int, rows: int) -> None:
+        record = {"label": label, "first_id": first, "rows": rows}
+        write_text(self.spark, self._commit_path(label, attempt), json.dumps(record))
+
     def write_batch(self, df: DataFrame, label: str, stamp_time: str | None = "ingested_at") -> int:
-        """Write ``df`` as batch ``label``, replacing an earlier write of the same label.
+        """Write ``df`` as batch ``label``, in place of an earlier write of the same label.
 
-        Ids are reserved before any data is written (the next-id marker moves
-        first), so a crash at any point leaves at most a gap in the ids, never
-        two rows with one id.  A replay of a committed batch with the same
-        row count reuses its ids.  Returns the rows written; an empty batch
-        writes nothing.
+        A replay of a committed batch with the same row count reuses its ids.
+        Returns the rows written; an empty batch writes nothing.
         """
         df = df.persist()
         try:
             if df.isEmpty():
                 return 0
             out = df
-            rows = None
-            first = 0
+            if self.rules:
+                out, rejected = validate(apply_defaults(df, self.rules), self.rules)
+                self.set_aside().write_batch(rejected, label, stamp_time=None)
+                if out.isEmpty():
+                    return 0
+            done = self._committed(label)
             if self.id_column:
-                done = self._committed(label)
                 first = done["first_id"] if done else self._next_id()
-                out, rows = with_dense_ids(out, first, self.id_column)
-                if done and done.get("rows") != rows:
+                numbered, rows = with_dense_ids(out, first, self.id_column)
+                if done and done["rows"] != rows:
                     first = self._next_id()
-                    out, rows = with_dense_ids(df, first, self.id_column)
-                self._advance_ids(first + rows)
+                    numbered, rows = with_dense_ids(out, first, self.id_column)
+                self._reserve_ids(first + rows)
+                out = numbered
+            else:
+                first, rows = 0, out.count()
             if stamp_time and stamp_time not in out.columns:
                 out = out.withColumn(stamp_time, F.current_timestamp())
-            out.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={label}")
-            if rows is None:
-                rows = self.spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={label}").count()
-            write_text(self.spark, self._commit_path(label),
-                       json.dumps({"label": label, "first_id": first, "rows": rows}))
+            earlier = list_names(self.spark, f"{self.path}/{BATCH_COLUMN}={label}")
+            attempt = max((int(n.partition("=")[2]) + 1 for n in earlier), default=0)
+            self._write_rows(out, self._folder(label, attempt))
+            self._commit(label, attempt, first, rows)
             return rows
         finally:
             df.unpersist()
 
+    def _folder(self, label: str, attempt: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={label}/{ATTEMPT_COLUMN}={attempt}"
+
     def _snapshot(self) -> tuple[str | None, set[str]]:
         """Path of the newest finished snapshot and the labels of the batches it holds."""
         root = f"{self.path}/_snapshots"
@@ -167,18 +209,17 @@ class BatchTable:
                 return f"{root}/{name}", set(json.loads(covers))
         return None, set()
 
-    def _labels(self) -> set[str]:
-        start = f"{BATCH_COLUMN}="
-        return {n[len(start):] for n in list_names(self.spark, self.path) if n.startswith(start)}
-
-    def _rows(self, snapshot: str | None, labels: set[str]) -> DataFrame | None:
+    def _rows(self, snapshot: str | None, batches: dict[str, int]) -> DataFrame | None:
         parts = [self.spark.read.parquet(snapshot)] if snapshot else []
-        if labels:
-            folders = [f"{self.path}/{BATCH_COLUMN}={label}" for label in sorted(labels)]
-            parts.append(self.spark.read.option("basePath", self.path).parquet(*folders))
+        if batches:
+            folders = [self._folder(*b) for b in sorted(batches.items())]
+            parts.append(self.spark.read.option("basePath", self.path).parquet(*folders).drop(ATTEMPT_COLUMN))
         parts = [p.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string")) for p in parts]
         return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else None
 
+    def _since(self, covered: set[str]) -> dict[str, int]:
+        return {label: attempt for label, attempt in self._commits().items() if label not in covered}
+
     def written(self) -> DataFrame | None:
         """All rows written so far, with their batch label in ``_batch``; None before the first.
 
@@ -186,7 +227,12 @@ class BatchTable:
         and only the folders of other batches are read.
         """
         snapshot, covered = self._snapshot()
-        return self._rows(snapshot, self._labels() - covered)
+        return self._rows(snapshot, self._since(covered))
+
+    def newest(self) -> DataFrame | None:
+        """The rows of the last batch alone; None before the first.  For tables that each batch writes in full."""
+        batches = self._commits()
+        return self._rows(None, {max(batches): batches[max(batches)]}) if batches else None
 
     def compact(self, keys: tuple[str, ...] | None = None) -> str | None:
         """Write one snapshot of everything written so far; return the greatest label in it.
@@ -199,8 +245,8 @@ class BatchTable:
         disturbed.
         """
         snapshot, covered = self._snapshot()
-        labels = self._labels()
-        rows = self._rows(snapshot, labels - covered)
+        batches = self._since(covered)
+        rows = self._rows(snapshot, batches)
         if rows is None:
             return None
         if keys:
@@ -209,8 +255,8 @@ class BatchTable:
         number = int(snapshot.rsplit("=", 1)[1]) + 1 if snapshot else 0
         target = f"{self.path}/_snapshots/number={number:09d}"
         rows.write.mode("overwrite").parquet(target)
-        write_text(self.spark, f"{target}/_covers.json", json.dumps(sorted(labels | covered)))
-        return max(labels | covered)
+        write_text(self.spark, f"{target}/_covers.json", json.dumps(sorted(covered.union(batches))))
+        return max(covered.union(batches))
 
     def read(self, columns: tuple[str, ...]) -> DataFrame:
         """The base rows and every written batch, in ``columns``."""

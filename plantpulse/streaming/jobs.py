@@ -54,10 +54,11 @@ def start_anomaly_stream(source: DataFrame, table_path: str, checkpoint: str,
     """Detect breaches per micro-batch and append them once to the anomaly table.
 
     Rejected messages go to ``quarantine_path`` with their reason.  The store
-    fills ``id`` and ``ingested_at``; ``batch_id`` is the micro-batch id.
+    fills ``id``, ``ingested_at`` and other defaults, and sets aside rows that
+    break a column rule; ``batch_id`` is the micro-batch id.
     """
     spark = source.sparkSession
-    table = BatchTable(spark, table_path, id_column="id")
+    table = BatchTable(spark, table_path, id_column="id", rules="anomaly_events")
     quarantine = BatchTable(spark, quarantine_path) if quarantine_path else None
     parsed = parse_readings(source)
 
@@ -96,7 +97,7 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
     spark = source.sparkSession
     track_late_rows(spark)
     query = name or f"metrics_{duration.replace(' ', '_')}"
-    table = BatchTable(spark, table_path)
+    table = BatchTable(spark, table_path, rules="aggregated_metrics")
     changelog = BatchTable(spark, changelog_path) if changelog_path else None
     readings = accepted_readings(parse_readings(source)).select("device_id", "event_time", *MEASURES)
     # A reading without any time has no window, so it can't be late for one.
@@ -144,7 +145,7 @@ def start_archive_stream(source: DataFrame, archive_root: str, manifest_path: st
     are replaced when the batch is replayed.
     """
     spark = source.sparkSession
-    manifest = BatchTable(spark, manifest_path, id_column="id")
+    manifest = BatchTable(spark, manifest_path, id_column="id", rules="raw_batch_manifest")
     parsed = parse_readings(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -198,17 +199,24 @@ def start_feed_totals_stream(source: DataFrame, table_path: str, checkpoint: str
                              trigger: dict | None = None, name: str = "feed_totals") -> StreamingQuery:
     """Running totals of messages, accepted readings and injected anomalies, complete at every trigger.
 
-    The state is one row; each trigger replaces the totals table with the
-    complete current totals.
+    The state is one row.  Each trigger adds the complete current totals as a
+    new batch, so ``read_feed_totals`` always finds the last complete one.
     """
+    spark = source.sparkSession
     totals = feed_totals(parse_readings(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        label = batch_label(run_number(spark, table_path, checkpoint), batch_id)
+        BatchTable(spark, table_path).write_batch(batch, label, stamp_time=None)
 
     return _start(totals, name, write, checkpoint, trigger or {"processingTime": "10 seconds"}, mode="complete")
 
 
+def read_feed_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest totals; the stream must have written some."""
+    return BatchTable(spark, table_path).newest().drop(BATCH_COLUMN)
+
+
 class LateRowCounter(StreamingQueryListener):
     """Sums what each query read over its whole life in this session, by query id.
 
