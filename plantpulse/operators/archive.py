@@ -66,6 +66,11 @@ def read_archive(objects: DataFrame, start=None, end=None) -> DataFrame:
     offset is written) become timestamps.  A line that is not a JSON object
     has null fields and ``is_corrupt`` true.
     """
+    return archive_lines(objects, start, end).select(*READ_ARCHIVE_COLUMNS)
+
+
+def archive_lines(objects: DataFrame, start=None, end=None) -> DataFrame:
+    """``read_archive`` with each line's text in ``line`` and whether it is ``not_object``: no JSON object at all."""
     objs = archive_objects(objects)
     if start is not None or end is not None:
         hour = _hour_start(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
@@ -85,9 +90,24 @@ def read_archive(objects: DataFrame, start=None, end=None) -> DataFrame:
         parse_iso_instant(F.col("_p.event_time")).alias("event_time"),
         "batch_id", *ARCHIVE_PARTITIONS,
         F.col("_p.is_corrupt").alias("is_corrupt"),
+        "line",
+        F.col("_p.not_object").alias("not_object"),
     )
 
 
+def without_retried_copies(objects: DataFrame) -> DataFrame:
+    """The archive objects without copies that a retried batch left: equal bucket, batch number and body.
+
+    The copy with the least key stays.  Equal batch numbers with different
+    bodies are different batches.  Copies are grouped by a digest of the body,
+    and the staying ones found again by their own key, so a batch retried very
+    often fills no task.
+    """
+    objs = archive_objects(objects)
+    first = objs.groupBy("bucket", "batch_id", F.sha2("body", 256).alias("digest")).agg(F.min("object_key").alias("object_key"))
+    return objects.join(first.select("bucket", "object_key"), ["bucket", "object_key"], "left_semi").select(*objects.columns)
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """Archived records usable as readings: a non-empty device id of at most 64 characters."""
     device = F.col("device_id")

@@ -39,6 +39,12 @@ def archive_records(parsed: DataFrame) -> DataFrame:
     return with_archive_partition(parsed.select(*ARCHIVE_RECORD_COLUMNS))
 
 
+def write_hourly(records: DataFrame, root: str, batch: str) -> None:
+    """Write records with folder columns ``year``, ``month``, ``day`` and ``hour`` as a new archive's batch ``batch``."""
+    (records.withColumn(BATCH_FOLDER, F.lit(batch)).write.partitionBy(*ARCHIVE_PARTITIONS, BATCH_FOLDER)
+     .options(**_JSON_OPTIONS).json(root))
+
+
 def write_archive(parsed: DataFrame, root: str, batch: str, num_files: int | None = None,
                   hours_of: DataFrame | None = None) -> list[str]:
     """Write parsed readings under ``root/year=/month=/day=/hour=/batch=<batch>/``; return the folders written.

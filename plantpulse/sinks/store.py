@@ -44,6 +44,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name, with the folders above it; an existing target is an error."""
+    fs, p = _hadoop_fs(spark, source)
+    _, to = _hadoop_fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise OSError(f"can't rename {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system of ``path``.
 
@@ -299,6 +308,23 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: tuple[str, ...],
     return kept.unionByName(incoming.select(*cols))
 
 
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` (a folder under ``root``) the one that readers see, in one step."""
+    write_text(spark, f"{root.rstrip('/')}/_current", version)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the published version; None before the first."""
+    version = read_text(spark, f"{root.rstrip('/')}/_current")
+    return version and f"{root.rstrip('/')}/{version}"
+
+
+def new_version(spark: SparkSession, root: str) -> str:
+    """A name that no version under ``root`` has, in order of time."""
+    taken = [int(n[1:]) for n in list_names(spark, root) if re.fullmatch(r"v\d+", n)]
+    return f"v{max(taken, default=0) + 1:06d}"
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the whole table at ``path`` (a rerun replaces it) and return the table read back."""
     writer = df.write.mode("overwrite")
