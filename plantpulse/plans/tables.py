@@ -11,8 +11,9 @@ from plantpulse.schemas import (
     ANOMALY_COLUMNS, ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY, METRIC_VALUES,
 )
 from plantpulse.session import use_utc, work_dir
+from plantpulse.sinks.dated import DatedTable
 from plantpulse.sinks.ids import with_dense_ids
-from plantpulse.sinks.store import BatchTable, batch_label, latest_by_key, overwrite_table, upsert
+from plantpulse.sinks.store import BatchTable, batch_label, latest_by_key, overwrite_table
 from plantpulse.sources.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, STORED_REGISTRY, read_table
 
 RELATIVE_TOLERANCE = 1e-9
@@ -77,21 +78,21 @@ def one_stored_row_per_key(stored: DataFrame) -> DataFrame:
 
 
 def merge_metrics(stored: DataFrame, computed: DataFrame, path: str) -> DataFrame:
-    """Merge computed window metrics into the stored table by window key and write it to ``path``.
+    """Merge computed window metrics into the stored table by window key, with what changes kept under ``path``.
 
     Keys this run computed take the computed row (and keep the stored id);
-    other stored rows stay as they are; new keys get new ids.
+    other stored rows stay as they are; new keys get new ids.  Only the days
+    that the computed windows touch are written.
     """
-    stored = one_stored_row_per_key(stored)
-    ids = stored.select(*METRIC_KEY, "id")
-    incoming = computed.select(*METRIC_COLUMNS).join(ids, list(METRIC_KEY), "left").persist()
+    columns = ("id",) + METRIC_COLUMNS + ("ingested_at",)
+    table = DatedTable(stored.sparkSession, path, "window_start", columns, base=one_stored_row_per_key(stored))
+    known = table.read().select(*METRIC_KEY, "id")
+    incoming = computed.select(*METRIC_COLUMNS).join(known, list(METRIC_KEY), "left").persist()
     try:
-        fresh = incoming.filter(F.col("id").isNull()).drop("id")
-        numbered, _ = with_dense_ids(fresh, _max_id(stored) + 1)
-        known = incoming.filter(F.col("id").isNotNull())
-        incoming_rows = known.unionByName(numbered).withColumn("ingested_at", F.current_timestamp())
-        cols = ("id",) + METRIC_COLUMNS + ("ingested_at",)
-        return overwrite_table(upsert(stored, incoming_rows, METRIC_KEY, cols), path)
+        numbered, _ = with_dense_ids(incoming.filter(F.col("id").isNull()).drop("id"), _max_id(known) + 1)
+        rows = incoming.filter(F.col("id").isNotNull()).unionByName(numbered)
+        table.merge(rows.withColumn("ingested_at", F.current_timestamp()), METRIC_KEY)
+        return table.read()
     finally:
         incoming.unpersist()
 
