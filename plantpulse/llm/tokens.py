@@ -35,7 +35,7 @@ _SEPARATORS = "[\x1c-\x1f]"
 class Encoder:
     """Encodes lists of texts to little-endian 32-bit ids; remembers units of about ``most_bytes`` in all."""
 
-    def __init__(self, vocabulary: str, most_bytes: int = 40_000_000):
+    def __init__(self, vocabulary: str, most_bytes: int = 80_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._texts = self._tokenizer.pre_tokenizer
@@ -44,6 +44,7 @@ class Encoder:
         # Names of special tokens get an id of their own, wherever they stand in a text.
         self._whole = re.compile("|".join([_SEPARATORS, *names]))
         self._known: dict[str, bytes] = {}
+        self._recent: set[str] = set()
         self._held, self._most = 0, most_bytes
 
     def _learn(self, units: list[str], splits: pre_tokenizers.PreTokenizer) -> None:
@@ -60,16 +61,18 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         units = [[t] if self._whole.search(t) else _UNITS.findall(t) for t in texts]
         if self._held > self._most:
-            self.forget()
-        new = set().union(*units).difference(self._known)
+            self.forget_rare()
+        self._recent = set().union(*units)
+        new = self._recent.difference(self._known)
         words = [u for u in new if _WORD.fullmatch(u)]
         self._learn(words, self._words)
         self._learn(list(new.difference(words)), self._texts)
         return [b"".join(map(self._known.__getitem__, u)) for u in units]
 
-    def forget(self) -> None:
-        """Free the remembered units: an idle worker keeps only its tokenizer."""
-        self._known, self._held = {}, 0
+    def forget_rare(self) -> None:
+        """Free all units but those of the last texts, which hold nearly all frequent words."""
+        self._known = {u: self._known[u] for u in self._recent}
+        self._held = sum(len(u) + len(ids) + 150 for u, ids in self._known.items())
 
 
 _encoders: dict[int, Encoder] = {}
@@ -99,7 +102,7 @@ def encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterato
         texts = [t or "" for t in part.column("text").to_pylist()]
         for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
             yield doc_id, ids + end
-    encoder.forget()
+    encoder.forget_rare()  # an idle worker keeps little
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -222,8 +222,9 @@ def test_long_texts_are_encoded_a_few_at_a_time(ids):
     for i, text in texts().items():
         assert encoder.encode([text or ""])[0] + b"\0\0\0\0" == ids[i]
         assert encoder._held < 1_000_000
-    encoder.forget()
-    assert not encoder._known
+    encoder.encode(["a b", "b"])
+    encoder.forget_rare()
+    assert sorted(encoder._known) == [" b", "a", "b"]
 
 
 def test_parity_maps_never_overstate_the_difference():
