@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.text import read_documents
-from plantpulse.llm.tokens import ID, encoded, in_batches, load_vocabulary
+from plantpulse.llm.tokens import ID, WORD_MEMORY, encoded, in_batches, load_vocabulary
 
 PIECES = "doc_id {id}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -100,14 +100,16 @@ def _pack(documents: Iterator[tuple[object, bytes]], capacity: int, window: int,
     yield from flush([capacity] * (rest // capacity) + powers)
 
 
-def pack(docs: DataFrame, capacity: int = 1024, window: int = 8192, vocabulary: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 1024, window: int = 8192, vocabulary: str | None = None,
+         word_memory: int = WORD_MEMORY) -> DataFrame:
     """The pieces of all documents and their places in sequences.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids`` (as
     little-endian 32-bit integers).  Every document ends in an end id, so a
     null or empty text is one id.  A task packs ``window`` documents at a
-    time and hands what is left to the next window.  Rows repeated in the
+    time and hands what is left to the next window, and keeps ``word_memory``
+    bytes of encoded words.  Rows repeated in the
     table are packed as often as they occur.
     """
     words = load_vocabulary(docs.sparkSession, vocabulary)
@@ -117,7 +119,7 @@ def pack(docs: DataFrame, capacity: int = 1024, window: int = 8192, vocabulary:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
-        return in_batches(_pack(encoded(batches, words), capacity, window, first), schema)
+        return in_batches(_pack(encoded(batches, words, word_memory), capacity, window, first), schema)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES.format(id="string" if id_type == "string" else "long"))
 

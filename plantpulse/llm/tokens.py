@@ -35,7 +35,7 @@ _SEPARATORS = "[\x1c-\x1f]"
 class Encoder:
     """Encodes lists of texts to little-endian 32-bit ids; remembers units of about ``most_bytes`` in all."""
 
-    def __init__(self, vocabulary: str, most_bytes: int = 80_000_000):
+    def __init__(self, vocabulary: str, most_bytes: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._texts = self._tokenizer.pre_tokenizer
@@ -75,15 +75,17 @@ class Encoder:
         self._held = sum(len(u) + len(ids) + 150 for u, ids in self._known.items())
 
 
-_encoders: dict[int, Encoder] = {}
+WORD_MEMORY = 160_000_000  # bytes of encoded words a worker keeps; with less, rare words are encoded again
 
+_encoders: dict[tuple[int, int], Encoder] = {}
 
-def _encoder(vocabulary: Broadcast) -> Encoder:
+
+def _encoder(vocabulary: Broadcast, word_memory: int) -> Encoder:
     """One encoder per worker process, kept from task to task."""
-    key = hash(vocabulary.value)
+    key = hash(vocabulary.value), word_memory
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(vocabulary.value)
+        _encoders[key] = Encoder(vocabulary.value, word_memory)
     return _encoders[key]
 
 
@@ -94,15 +96,14 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[tuple[object, bytes]]:
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, word_memory: int = WORD_MEMORY) -> Iterator[tuple[object, bytes]]:
     """(doc_id, ids with the end id) of each row of ``doc_id`` and ``text``; a null text is empty."""
-    encoder = _encoder(vocabulary)
+    encoder = _encoder(vocabulary, word_memory)
     end = np.array([END_ID], ID).tobytes()
     for part in row_slices(batches, 1_000_000):
         texts = [t or "" for t in part.column("text").to_pylist()]
         for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
             yield doc_id, ids + end
-    encoder.forget_rare()  # an idle worker keeps little
 
 
 def in_batches(rows: Iterator[tuple], schema: pa.Schema, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
