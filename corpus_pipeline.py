@@ -36,7 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, word_memory=40_000_000)  # executors still hold what earlier stages left
 
 
 STAGES = [
