@@ -77,6 +77,11 @@ def parse_readings(messages: DataFrame, keep: tuple[str, ...] = RECORD_COLUMNS,
     return parsed.select(*cols)
 
 
+def parsed_source(source: DataFrame) -> DataFrame:
+    """``source`` parsed; a log of readings that are parsed already is left as it is."""
+    return source if "raw_payload" in source.columns else parse_readings(source)
+
+
 def rejection_reason(df: DataFrame) -> Column:
     """Why a parsed row cannot be a reading, or null when it can; the first match wins."""
     device = F.col("device_id")

@@ -9,13 +9,11 @@ it would put the whole feed in one task.  Here it is distributed:
    collapsed to one row with a copy count; copies count as before each
    other, so a record with copies includes its own event time.  Collapsing
    first also means no group of copies, however large, lands in one task.
-2. Records are range-partitioned on the broker order into balanced blocks,
-   and the block of each record is saved with a reliable checkpoint, so
-   every later step sees the same blocks (range bounds come from sampling,
-   which need not repeat after a shuffle).
-3. Each block's maximum is computed; a window over the few block maxima
-   gives every block the maximum of all blocks before it.
-4. Inside each block a running window gives the maximum before each row.
+2. Records are cut into fixed buckets of broker time, a second by default, so
+   a task's size depends on the bucket and not on the length of the feed.
+3. The buckets' maxima give every bucket the maximum of all buckets before
+   it, first within spans of buckets, then over the spans.
+4. Inside each bucket a running window gives the maximum before each row.
 5. Late records are expanded back to one row per copy, in chunks, so a
    huge copy count never builds one large array.
 """
@@ -26,46 +24,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.time import seconds_between
-from plantpulse.session import checkpoint_root
 
 ORDER_COLUMNS = ("kafka_timestamp", "partition", "offset")
 LATE_COLUMNS = ("device_id", "reading_id", "event_time", "kafka_timestamp", "high_water", "behind_seconds")
 COPY_CHUNK = 1 << 16
+BUCKET_SECONDS = 1
+BUCKETS_PER_SPAN = 3600
 
 
-def _num_blocks(df: DataFrame, num_blocks: int | None) -> int:
-    if num_blocks:
-        return num_blocks
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _before_buckets(maxima: DataFrame) -> DataFrame:
+    """``_bucket`` and ``_before``, the greatest ``_max`` of all earlier buckets."""
+    earlier = (Window.unboundedPreceding, -1)
+    spans = maxima.withColumn("_span", F.floor(F.col("_bucket") / BUCKETS_PER_SPAN))
+    # One row per span (an hour of one-second buckets), so one task can order them all.
+    ends = spans.groupBy("_span").agg(F.max("_max").alias("_span_max")).select(
+        F.col("_span").alias("_of"), F.max("_span_max").over(Window.orderBy("_span").rowsBetween(*earlier)).alias("_before_span"))
+    inside = F.max("_max").over(Window.partitionBy("_span").orderBy("_bucket").rowsBetween(*earlier))
+    return spans.withColumn("_inside", inside).join(ends, F.col("_span") == F.col("_of"), "left").select(
+        F.col("_bucket").alias("_key"), F.greatest("_before_span", "_inside").alias("_before"))
 
 
 def with_high_water(records: DataFrame, value: str = "event_time",
                     order: tuple[str, ...] = ORDER_COLUMNS, copies: str = "copies",
-                    num_blocks: int | None = None) -> DataFrame:
+                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``high_water``: the greatest ``value`` among rows strictly before each row in ``order``.
 
-    ``records`` holds one row per distinct ``order`` key; ``copies`` > 1
-    means the record was delivered several times, and then its own value
-    counts as before it.
+    ``order`` starts with a time.  ``records`` holds one row per distinct
+    ``order`` key; ``copies`` > 1 means the record was delivered several
+    times, and then its own value counts as before it.
     """
-    n = _num_blocks(records, num_blocks)
-    checkpoint_root(records.sparkSession)
-    blocks = (records.repartitionByRange(n, *order)
-              .withColumn("_block", F.spark_partition_id())
-              .checkpoint(eager=True))
-    block_max = blocks.groupBy("_block").agg(F.max(value).alias("_block_max"))
-    before_block = block_max.select(
-        "_block",
-        F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_block"))
-    inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = blocks.withColumn("_before_row", F.max(value).over(inside))
-    joined = scanned.join(F.broadcast(before_block), "_block", "left")
+    cut = records.withColumn("_bucket", F.floor(F.unix_micros(order[0]) / (bucket_seconds * 1_000_000)))
+    before = _before_buckets(cut.groupBy("_bucket").agg(F.max(value).alias("_max")))
+    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = cut.withColumn("_before_row", F.max(value).over(inside))
+    # Records without a time come first; nothing is before their bucket, which the join leaves null.
+    joined = scanned.join(before, F.col("_bucket") == F.col("_key"), "left")
     own = F.when(F.col(copies) > 1, F.col(value))
-    return joined.withColumn(
-        "high_water", F.greatest(F.col("_before_block"), F.col("_before_row"), own)
-    ).drop("_block", "_before_block", "_before_row")
+    return joined.withColumn("high_water", F.greatest("_before", "_before_row", own)).drop(
+        "_bucket", "_key", "_before", "_before_row")
 
 
 def collapse_copies(readings: DataFrame, order: tuple[str, ...] = ORDER_COLUMNS,
@@ -94,7 +90,8 @@ def expand_copies(df: DataFrame, copies: str = "copies", chunk: int = COPY_CHUNK
     return small.unionByName(spread).drop("_one")
 
 
-def late_readings(readings: DataFrame, delay: str = "2 minutes", num_blocks: int | None = None) -> DataFrame:
+def late_readings(readings: DataFrame, delay: str = "2 minutes",
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Readings whose event time is at least ``delay`` behind the high-water mark before them.
 
     One row per late reading, copies included, with ``high_water`` and
@@ -102,7 +99,7 @@ def late_readings(readings: DataFrame, delay: str = "2 minutes", num_blocks: int
     never late; a reading dated in the future raises the mark for all after it.
     """
     records = collapse_copies(readings)
-    marked = with_high_water(records, num_blocks=num_blocks)
+    marked = with_high_water(records, bucket_seconds=bucket_seconds)
     late = marked.filter(F.col("event_time") <= F.col("high_water") - F.expr(f"INTERVAL {delay}"))
     out = expand_copies(late)
     return out.select("device_id", "reading_id", "event_time", "kafka_timestamp", "high_water",

@@ -10,7 +10,7 @@ from plantpulse.operators import archive as ar
 from plantpulse.operators.anomalies import detect_anomalies
 from plantpulse.operators.ingest import parse_readings
 from plantpulse.operators.metrics import multi_window_metrics
-from plantpulse.operators.publish import encode_messages
+from plantpulse.operators.publish import encode_messages, write_messages
 from plantpulse.operators.quality import measure_drift
 from plantpulse.plans import feed
 from plantpulse.schemas import ANOMALY_COLUMNS, ARCHIVE_PARTITIONS, ARCHIVE_RECORD_COLUMNS, METRIC_COLUMNS
@@ -66,12 +66,23 @@ def archive_backfill_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return detect_anomalies(_records(spark, root)).select(*ANOMALY_COLUMNS)
 
 
-def archive_replay_publish(spark: SparkSession, root: str, topic: str = BROKER_TOPIC) -> DataFrame:
+def archive_replay_publish(spark: SparkSession, root: str, topic: str = BROKER_TOPIC, start=None, end=None) -> DataFrame:
     """Archived readings as keyed broker messages, ready to publish for a replay."""
-    records = ar.read_archive(_objects(spark, root)).filter(F.col("device_id").isNotNull())
+    records = ar.read_archive(_objects(spark, root), start, end).filter(F.col("device_id").isNotNull())
     return encode_messages(records, topic)
 
 
+def publish_replay(spark: SparkSession, root: str, servers: str, topic: str = BROKER_TOPIC, start=None, end=None,
+                   write=write_messages) -> None:
+    """Publish the archived readings of the folder hours ``[start, end)`` to the broker, for the live jobs to take in again.
+
+    ``write(messages, servers, topic)`` sends them.  A task that is repeated
+    after a failure sends its messages again; ``duplicate_deliveries`` finds such
+    copies by their reading id.
+    """
+    write(archive_replay_publish(spark, root, topic, start, end), servers, topic)
+
+
 ARCHIVE_RESULT_COLUMNS = ARCHIVE_RECORD_COLUMNS + ARCHIVE_PARTITIONS
 
 

@@ -47,6 +47,8 @@ class TelemetrySettings:
     archive_bucket: str = "iot-telemetry-raw"
     store_root: str = ""
     checkpoint_root: str = ""
+    reading_log: str = ""  # where to keep a log of parsed readings for all jobs; each parses the feed itself without one
+    log_trigger: str = "10 seconds"
     temp_threshold: float = TEMP_THRESHOLD_C
     vibration_threshold: float = VIBRATION_THRESHOLD_HZ
     watermark_delay: str = WATERMARK_DELAY

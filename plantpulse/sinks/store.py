@@ -93,6 +93,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` with its parents unless it exists."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without hidden ones such as unfinished texts."""
     fs, p = _hadoop_fs(spark, path)

@@ -1,7 +1,8 @@
 """Stream jobs over the broker feed.
 
-Each job reads the feed, parses it with the fixed reading schema and hands
-every micro-batch to a writer through ``foreachBatch``.  Writers label their
+Each job reads the feed, parses it with the fixed reading schema (or follows
+a log of parsed readings, see ``streaming.reading_log``) and hands every
+micro-batch to a writer through ``foreachBatch``.  Writers label their
 output with the run (kept beside the checkpoint) and the micro-batch id and
 replace what an earlier attempt of the same batch wrote, so a restart or a
 replayed batch neither loses nor doubles rows.  A failed write raises, so
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from plantpulse.operators.anomalies import detect_anomalies
-from plantpulse.operators.ingest import accepted_readings, parse_readings, rejected_readings
+from plantpulse.operators.ingest import accepted_readings, parsed_source, rejected_readings
 from plantpulse.operators.metrics import window_metrics
 from plantpulse.operators.quality import feed_totals
 from plantpulse.schemas import ANOMALY_TABLE_COLUMNS, METRIC_COLUMNS, METRIC_KEY
@@ -60,7 +61,7 @@ def start_anomaly_stream(source: DataFrame, table_path: str, checkpoint: str,
     spark = source.sparkSession
     table = BatchTable(spark, table_path, id_column="id", rules="anomaly_events")
     quarantine = BatchTable(spark, quarantine_path) if quarantine_path else None
-    parsed = parse_readings(source)
+    parsed = parsed_source(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -99,7 +100,7 @@ def start_metrics_stream(source: DataFrame, duration: str, table_path: str, chec
     query = name or f"metrics_{duration.replace(' ', '_')}"
     table = BatchTable(spark, table_path, rules="aggregated_metrics")
     changelog = BatchTable(spark, changelog_path) if changelog_path else None
-    readings = accepted_readings(parse_readings(source)).select("device_id", "event_time", *MEASURES)
+    readings = accepted_readings(parsed_source(source)).select("device_id", "event_time", *MEASURES)
     # A reading without any time has no window, so it can't be late for one.
     counted = readings.observe(READINGS_METRIC, F.count("event_time").alias("readings"))
     metrics = window_metrics(counted.withWatermark("event_time", watermark), duration, slide)
@@ -146,7 +147,7 @@ def start_archive_stream(source: DataFrame, archive_root: str, manifest_path: st
     """
     spark = source.sparkSession
     manifest = BatchTable(spark, manifest_path, id_column="id", rules="raw_batch_manifest")
-    parsed = parse_readings(source)
+    parsed = parsed_source(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -173,7 +174,7 @@ def start_console_stream(source: DataFrame, rows: int = 20, trigger: dict | None
     by batch, for checking what operators were shown.
     """
     spark = source.sparkSession
-    found = detect_anomalies(accepted_readings(parse_readings(source)), temperature, vibration)
+    found = detect_anomalies(accepted_readings(parsed_source(source)), temperature, vibration)
     tee = BatchTable(spark, tee_path) if tee_path else None
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -203,7 +204,7 @@ def start_feed_totals_stream(source: DataFrame, table_path: str, checkpoint: str
     new batch, so ``read_feed_totals`` always finds the last complete one.
     """
     spark = source.sparkSession
-    totals = feed_totals(parse_readings(source))
+    totals = feed_totals(parsed_source(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(run_number(spark, table_path, checkpoint), batch_id)

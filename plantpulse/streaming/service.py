@@ -1,9 +1,10 @@
 """The telemetry service: five stream jobs from one feed, ending when any stops.
 
 ``run_service`` starts the archive, anomaly, 30-second metrics, one-minute
-metrics and console jobs with their own checkpoints (each reads the feed
-itself, so each resumes independently), waits until any job stops, then
-stops the others and re-raises the first failure.
+metrics and console jobs with their own checkpoints, so each resumes
+independently, waits until any job stops, then stops the others and re-raises
+the first failure.  Each job parses the feed itself, or, with the setting
+``reading_log``, a sixth job parses it once into a log that the five follow.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.settings import WINDOW_1M, WINDOW_30S, TelemetrySettings
 from plantpulse.sources.messages import read_messages
 from plantpulse.streaming import jobs
+from plantpulse.streaming.reading_log import follow_reading_log, start_reading_log
 
 
 def kafka_source(settings: TelemetrySettings) -> Callable[[SparkSession], DataFrame]:
@@ -32,7 +34,10 @@ def _trigger(interval: str, override: dict | None) -> dict:
 def start_service(spark: SparkSession, settings: TelemetrySettings,
                   source: Callable[[SparkSession], DataFrame] | None = None,
                   trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the five jobs; ``trigger`` overrides every job's interval (e.g. ``availableNow``)."""
+    """Start the five jobs; ``trigger`` overrides every job's interval (e.g. ``availableNow``).
+
+    With ``availableNow`` and a reading log, the log is brought up to date first.
+    """
     if not (settings.archive_root and settings.store_root and settings.checkpoint_root):
         raise ValueError("archive_root, store_root and checkpoint_root must be set")
     make = source or kafka_source(settings)
@@ -40,7 +45,14 @@ def start_service(spark: SparkSession, settings: TelemetrySettings,
     spark.streams.resetTerminated()
     store = settings.store_root.rstrip("/")
     ckpt = settings.checkpoint_root.rstrip("/")
-    queries = {
+    queries = {}
+    if settings.reading_log:
+        queries["reading_log"] = log = start_reading_log(
+            make(spark), settings.reading_log, _trigger(settings.log_trigger, trigger))
+        if trigger and trigger.get("availableNow"):
+            log.awaitTermination()
+        make = lambda spark: follow_reading_log(spark, settings.reading_log)
+    return queries | {
         "raw_archive": jobs.start_archive_stream(
             make(spark), settings.archive_root, f"{store}/raw_batch_manifest", f"{ckpt}/raw_archive",
             settings.archive_bucket, _trigger(settings.archive_trigger, trigger)),
@@ -59,7 +71,6 @@ def start_service(spark: SparkSession, settings: TelemetrySettings,
             make(spark), settings.console_rows, _trigger(settings.anomaly_trigger, trigger),
             checkpoint=f"{ckpt}/console"),
     }
-    return queries
 
 
 def await_any(spark: SparkSession, queries: dict[str, StreamingQuery]) -> None:

@@ -35,8 +35,8 @@ def test_late_readings_match_sequential_scan(spark):
     rows = [r.asDict() for r in acc.select("device_id", "reading_id", "event_time", "kafka_timestamp",
                                            "partition", "offset").collect()]
     expected = brute_late(rows)
-    for blocks in (1, 3, 8):
-        got = late_readings(acc, num_blocks=blocks).collect()
+    for seconds in (1, 600, 10**6):
+        got = late_readings(acc, bucket_seconds=seconds).collect()
         assert sorted([tuple(r[:5]) for r in got], key=repr) == expected
         for r in got:
             assert abs(r["behind_seconds"] - (r["high_water"] - r["event_time"]).total_seconds()) < 1e-6
@@ -53,7 +53,7 @@ def test_copies_count_as_before_each_other(spark):
     ]
     df = spark.createDataFrame(rows, "device_id string, reading_id string, event_time timestamp, "
                                      "kafka_timestamp timestamp, partition int, offset long")
-    got = late_readings(df, num_blocks=2).orderBy("reading_id").collect()
+    got = late_readings(df, bucket_seconds=1).orderBy("reading_id").collect()
     assert [r["reading_id"] for r in got] == ["r2", "r2"]
     assert all(r["high_water"] == t0 for r in got)
     assert late_readings(df.filter(F.col("reading_id") == "r1")).count() == 0
@@ -94,5 +94,5 @@ def test_late_readings_property(spark):
                              "kafka_timestamp": t0 + dt.timedelta(seconds=ts), "partition": part, "offset": off})
         df = spark.createDataFrame(rows, "device_id string, reading_id string, event_time timestamp, "
                                          "kafka_timestamp timestamp, partition int, offset long")
-        got = sorted([tuple(r[:5]) for r in late_readings(df, num_blocks=1 + n % 4).collect()], key=repr)
+        got = sorted([tuple(r[:5]) for r in late_readings(df, bucket_seconds=1 + n % 4).collect()], key=repr)
         assert got == brute_late(rows), records
