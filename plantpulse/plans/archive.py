@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plantpulse.operators import archive as ar
 from plantpulse.operators.anomalies import detect_anomalies
 from plantpulse.operators.ingest import parse_readings
+from plantpulse.operators.limits import unusual_readings as unusual_readings_op
 from plantpulse.operators.metrics import multi_window_metrics
 from plantpulse.operators.publish import encode_messages, write_messages
 from plantpulse.operators.quality import measure_drift
@@ -61,6 +62,11 @@ def device_drift(spark: SparkSession, root: str) -> DataFrame:
     return measure_drift(_records(spark, root), feed.accepted(spark, root))
 
 
+def unusual_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings in the feed that are far from what their device sent on the archived days."""
+    return unusual_readings_op(_records(spark, root), feed.accepted(spark, root))
+
+
 def archive_backfill_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Threshold breaches re-detected from the archive."""
     return detect_anomalies(_records(spark, root)).select(*ANOMALY_COLUMNS)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import anomalies as an
 from plantpulse.operators import ingest, metrics, quality, registry, reports
+from plantpulse.operators.limits import limit_sweep as limit_sweep_op
+from plantpulse.operators.offsets import offset_coverage as offset_coverage_op
 from plantpulse.operators.ordering import late_readings as late_readings_op
 from plantpulse.operators.publish import route_topics as route_topics_op
 from plantpulse.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS, PARSED_COLUMNS
@@ -204,3 +206,14 @@ def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 def device_silence_gaps(spark: SparkSession, root: str, min_gap_seconds: int = 300) -> DataFrame:
     """Per device, event-time stretches over five minutes with no accepted reading."""
     return quality.silence_gaps(accepted(spark, root), min_gap_seconds)
+
+
+def limit_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """How well each pair of candidate limits tells injected spikes from other readings."""
+    return limit_sweep_op(accepted(spark, root))
+
+
+def offset_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of broker offsets received, with repeated ones and the gaps between runs."""
+    use_utc(spark)
+    return offset_coverage_op(read_table(spark, root, TELEMETRY_MESSAGES))

@@ -256,7 +256,40 @@ FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start))
 ORDER BY device_id, gap_start
 """
 
+LIMIT_SWEEP_SQL = ACCEPTED_CTE + """,
+pairs AS (SELECT t.i::DOUBLE AS temp_threshold, v.i::DOUBLE AS vibration_threshold
+          FROM range(70, 101) t(i), range(75, 106) v(i)),
+counts AS (
+  SELECT temp_threshold, vibration_threshold,
+         count(*) FILTER (WHERE reported AND injected) AS caught,
+         count(*) FILTER (WHERE injected AND NOT reported) AS missed,
+         count(*) FILTER (WHERE reported AND NOT injected) AS false_alarms
+  FROM (SELECT p.*, coalesce(simulated_anomaly, false) AS injected, reading_id,
+               coalesce(temperature > temp_threshold, false) OR coalesce(vibration > vibration_threshold, false) AS reported
+        FROM pairs p, accepted)
+  GROUP BY ALL)
+SELECT *, caught / nullif(caught + false_alarms, 0) AS "precision", caught / nullif(caught + missed, 0) AS recall
+FROM counts
+"""
+
+OFFSET_COVERAGE_SQL = """
+WITH offsets AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run
+  FROM (SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS f, max("timestamp") AS l
+        FROM telemetry_messages GROUP BY ALL)),
+runs AS (
+  SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, sum(copies)::BIGINT AS deliveries,
+         count(*) FILTER (WHERE copies > 1) AS repeated_offsets, min(f) AS first_received, max(l) AS last_received
+  FROM offsets GROUP BY topic, "partition", run)
+SELECT topic, "partition", first_offset, last_offset, deliveries, repeated_offsets,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1 AS missing_before,
+       first_received, last_received
+FROM runs
+"""
+
 FEED_SQL = {
+    "limit_sweep": LIMIT_SWEEP_SQL,
+    "offset_coverage": OFFSET_COVERAGE_SQL,
     "decode_envelope": DECODE_ENVELOPE_SQL,
     "parse_readings": PARSE_READINGS_SQL,
     "event_time_fallback": EVENT_TIME_FALLBACK_SQL,

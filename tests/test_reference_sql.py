@@ -33,6 +33,8 @@ JOBS = {
     "feed_quality_by_hour": feed.feed_quality_by_hour,
     "anomaly_severity_trend": feed.anomaly_severity_trend,
     "device_silence_gaps": feed.device_silence_gaps,
+    "limit_sweep": feed.limit_sweep,
+    "offset_coverage": feed.offset_coverage,
     "manifest_rebuild": archive.manifest_rebuild,
     "read_archive": archive.read_archive,
     "archive_backfill_anomalies": archive.archive_backfill_anomalies,
