@@ -6,9 +6,10 @@ lower-cased.  A key of at least ``min_chars`` code points held by at least
 largest doc_id.
 
 Only 128-bit hashes of the keys travel.  They are dealt out by range of the
-hash and sorted by document and position, and one pass over the sorted lines
-ranks each key's documents.  Hashes are salted by document, so a line found
-in a third of the corpus is spread over ``salts`` groups.  Of each group only
+hash and sorted by hash, document and position, and one pass over the sorted
+lines ranks each key's documents.  Hashes are salted by document, and each salt
+deals its ranges from another task on, so a line found in a third of the corpus
+is spread over ``salts`` groups in as many tasks.  Of each group only
 the first ``min_docs`` documents go on to the pass that joins the salts;
 every later one is known to be dropped.
 
@@ -44,8 +45,9 @@ def _hashed_lines(docs: DataFrame, min_chars: int, salts: int, ranges: int) -> D
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"), "doc_id", "version", "pos")
     # Hashes are uniform, so equal cuts of their span make even ranges without a sampling pass.
-    place = F.shiftrightunsigned("h1", 33)  # 31 bits
-    return hashed.withColumn("range", F.shiftright(place * ranges, 31).cast("int"))
+    place = F.shiftright(F.shiftrightunsigned("h1", 33) * ranges, 31)  # the hash's first 31 bits
+    turn = F.floor(F.col("salt") * ranges / salts)
+    return hashed.withColumn("task", F.pmod(place + turn, F.lit(ranges)).cast("int"))
 
 
 def shared_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, salts: int = 32) -> DataFrame:
@@ -55,10 +57,11 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     hash of the row's text.  Rows that repeat a doc_id count as one document.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = _hashed_lines(docs, min_chars, salts, ranges).repartition(ranges, "range", "salt")
+    lines = _hashed_lines(docs, min_chars, salts, ranges).repartitionById(ranges, "task")
     newest_first = F.col("doc_id").desc()
+    lines = lines.sortWithinPartitions("task", "salt", "h1", "h2", newest_first, "pos")
     salted = lines.withColumn("rank", F.dense_rank().over(
-        Window.partitionBy("range", "salt", "h1", "h2").orderBy(newest_first)))
+        Window.partitionBy("task", "salt", "h1", "h2").orderBy(newest_first)))
     surplus = salted.filter(F.col("rank") > min_docs).select("doc_id", "version", "pos")
 
     key = Window.partitionBy("h1", "h2")

@@ -173,6 +173,11 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return taken.select(F.col("row").withField("text", F.col("piece")).alias("row")).select("row.*")
 
 
+def prefer_long(size: Column, half: int = 200) -> Column:
+    """Prior rates from 1 for the shortest to nearly 2 for very long documents, as these teach long contexts."""
+    return 1 + size / (size + half)
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
-    return mix(read_documents(spark, root))
+    return mix(read_documents(spark, root), prior=prefer_long(count_words("text")))

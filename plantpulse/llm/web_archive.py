@@ -6,14 +6,19 @@ least ``min_bytes`` bytes share one response record; the others revisit it.
 The reader checks each record: the member's own checksum, the header, the
 stated length and the payload's SHA-256.  After a failed check it looks for
 the next gzip member (or, in a plain archive, version line) that starts a
-record, goes on from there and reports the bytes in between as a gap.  The
-same search lets several tasks share one large archive.
+record, goes on from there and reports the bytes in between as a gap.
+
+Several tasks share a large archive.  Compressed ones are cut anywhere, as a
+task can tell the next member by the same search.  In a plain archive a page may
+quote version lines or whole records, so it is cut at record bounds, which one
+task finds by going from header to header without reading what is between.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -42,6 +47,9 @@ _RECORDS = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("end", pa.
                       ("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()),
                       ("url", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                       ("payload", pa.binary())])
+_PARTS = pa.schema([("path", pa.string()), ("size", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+
+log = logging.getLogger("plantpulse.archives")
 
 
 class Damaged(ValueError):
@@ -120,8 +128,8 @@ def _member(source, at: int, most: int | None = None) -> tuple[bytes, int]:
     return b"".join(out), at + read - len(unpacker.unused_data)
 
 
-def _plain(source, at: int) -> tuple[bytes, int]:
-    """The data of the uncompressed record at ``at`` and where it ends."""
+def _plain_end(source, at: int) -> int:
+    """Where the uncompressed record at ``at`` ends by its header."""
     source.seek(at)
     head = b""
     while BLOCK_END not in head:
@@ -131,22 +139,31 @@ def _plain(source, at: int) -> tuple[bytes, int]:
         head += chunk
         if not head.startswith(VERSION):
             raise Damaged("no version line")
-    length = _parse_fields(head.partition(BLOCK_END)[0]).get("content-length", "")
-    if not length.isdigit():
+    fields = _parse_fields(head.partition(BLOCK_END)[0])
+    length = fields.get("content-length", "")
+    if not length.isdigit() or "warc-type" not in fields:
         raise Damaged("incomplete header")
-    size = head.index(BLOCK_END) + 2 * len(BLOCK_END) + int(length)
+    return at + head.index(BLOCK_END) + 2 * len(BLOCK_END) + int(length)
+
+
+def _read(source, at: int) -> tuple[bytes, int]:
+    """The data of the record at ``at`` and where it ends in the archive."""
+    source.seek(at)
+    if source.read(len(VERSION)) != VERSION:
+        return _member(source, at)
+    end = _plain_end(source, at)
     source.seek(at)
-    data = source.read(size)
-    if len(data) < size:
+    data = source.read(end - at)
+    if len(data) < end - at:
         raise Damaged("the archive ends inside a record")
-    return data, at + size
+    return data, end
 
 
 def _starts_record(source, at: int) -> bool:
     source.seek(at)
-    if source.read(len(VERSION)) == VERSION:
-        return True
     try:
+        if source.read(len(VERSION)) == VERSION:
+            return _plain_end(source, at) > at
         return _member(source, at, most=len(VERSION))[0].startswith(VERSION)
     except Damaged:
         return False
@@ -165,23 +182,59 @@ def next_record(source, at: int, size: int) -> int:
     return size
 
 
+def following(source, at: int, size: int) -> int:
+    """Where to go on after the record at ``at``, be it sound or damaged.
+
+    That is its end if its frame holds: a gzip member that unpacks, or a plain
+    record whose stated length leads to a block's end.  Else it is the next record found.
+    """
+    source.seek(at)
+    try:
+        if source.read(len(VERSION)) != VERSION:
+            return _member(source, at)[1]
+        end = _plain_end(source, at)
+        source.seek(end - len(BLOCK_END))
+        if source.read(len(BLOCK_END)) == BLOCK_END:
+            return end
+    except Damaged:
+        pass
+    return next_record(source, at + 1, size)
+
+
+def ranges(source, size: int, split_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cuts an archive into ranges of about ``split_bytes`` for ``salvage``."""
+    first = next_record(source, 0, size) if size > split_bytes else size
+    source.seek(first)
+    start = 0
+    if source.read(len(VERSION)) == VERSION:
+        at = 0
+        while at < size:
+            at = following(source, at, size)
+            if at - start >= split_bytes and at < size:
+                yield start, at
+                start = at
+        yield start, size
+    else:
+        step = split_bytes if first < size else max(size, 1)
+        yield from ((at, min(at + step, size)) for at in range(0, size, step))
+
+
 def salvage(source, size: int, start: int = 0, end: int | None = None) -> Iterator[tuple]:
     """Records and gaps of one archive as (offset, end, gap reason, *record).
 
-    Covers the records that start in [start, end).  Gaps belong to the range
-    that holds the damaged record's start.  A later range can't see a record
-    whose first bytes are damaged, so the range that ends before such a gap
-    reports it.
+    Covers the records that start in [start, end), one of ``ranges``.  Gaps
+    belong to the range that holds the damaged record's start.  A later range
+    can't see a record whose first bytes are damaged, so the range that ends
+    before such a gap reports it.
     """
     end = size if end is None else min(end, size)
     at = next_record(source, start, size) if start else 0
     while at < end or at < size and not _starts_record(source, at):
         try:
-            source.seek(at)
-            data, after = _plain(source, at) if source.read(len(VERSION)) == VERSION else _member(source, at)
+            data, after = _read(source, at)
             found = parse(data)
         except Damaged as e:
-            after = next_record(source, at + 1, size)
+            after = following(source, at, size)
             yield at, after, str(e), *[None] * 7
         else:
             yield at, after, None, *found
@@ -195,19 +248,27 @@ def read_archives(listed: DataFrame, split_bytes: int = 128 << 20) -> DataFrame:
     ``offset`` to ``end`` could not be read.  An empty file gives no rows.
     """
     send_package(listed.sparkSession)
-    parts = listed.select("path", "size", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))).alias("start"))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, io.BufferedReader]]:
         for batch in batches:
-            for part in batch.to_pylist():
-                with files.open_for_seeking(part["path"]) as raw:
-                    source = io.BufferedReader(raw, 1 << 20)
-                    for row in salvage(source, part["size"], part["start"], part["start"] + split_bytes):
-                        yield part["path"], *row
+            for row in batch.to_pylist():
+                with files.open_for_seeking(row["path"]) as raw:
+                    yield row, io.BufferedReader(raw, 1 << 20)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((a["path"], a["size"], *part) for a, source in each(batches) for part in ranges(source, a["size"], split_bytes))
+        return in_batches(rows, _PARTS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for part, source in each(batches):
+            for row in salvage(source, part["size"], part["start"], part["end"]):
+                yield part["path"], *row
 
-    tasks = max(1, parts.count())
-    return parts.repartition(tasks).mapInArrow(lambda batches: in_batches(read(batches), _RECORDS), RECORDS)
+    whole = listed.filter(F.col("size") <= split_bytes).select("path", "size", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
+    large = listed.filter(F.col("size") > split_bytes).select("path", "size")
+    shared = large.repartition("path").mapInArrow(cut, "path string, size long, start long, end long")
+    parts = stored(whole.unionByName(shared), "archive-parts")
+    return parts.repartition(max(1, parts.count())).mapInArrow(lambda batches: in_batches(read(batches), _RECORDS), RECORDS)
 
 
 def gaps(records: DataFrame) -> DataFrame:
@@ -215,6 +276,18 @@ def gaps(records: DataFrame) -> DataFrame:
     return records.filter(F.col("gap").isNotNull()).select("path", "offset", "end", F.col("gap").alias("reason"))
 
 
+def log_gaps(records: DataFrame) -> str | None:
+    """Write the quarantined byte ranges to a table, warn about them and return its path; None if there are none."""
+    lost = gaps(records)
+    found = lost.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("end") - F.col("offset")).alias("bytes")).first()
+    if not found.n:
+        return None
+    path = f"{work_dir(records.sparkSession, 'archive-gaps')}/table"
+    lost.write.parquet(path)
+    log.warning("%d gaps with %d bytes in all could not be read; they are listed in %s", found.n, found.bytes, path)
+    return path
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, date: datetime | None = None) -> DataFrame:
     """Write ``page_id``, ``url`` and ``html`` as WARC records; returns the list of archives.
 
@@ -252,7 +325,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, date: da
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back and report each page's record."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
-    records = read_archives(write_archives(pages, work_dir(spark, "web-archive")))
+    records = stored(read_archives(write_archives(pages, work_dir(spark, "web-archive"))).drop("payload"), "archive-records")
+    log_gaps(records)
     page = lambda name: F.nullif(F.replace(name, F.lit(PAGE_URN), F.lit("")), F.lit("")).cast("long")
     return records.filter(F.col("gap").isNull()).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -50,6 +50,47 @@ def test_splits_report_the_gaps_of_a_whole_read():
         assert [r for at in range(0, len(data), width) for r in read(at, at + width)] == whole
 
 
+def plain(payload, page, digest=None):
+    header = (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{page}>\r\n"
+              f"WARC-Payload-Digest: sha256:{digest or hashlib.sha256(payload).hexdigest()}\r\nContent-Length: {len(payload)}\r\n\r\n")
+    return header.encode() + payload + b"\r\n\r\n"
+
+
+def test_plain_archives_read_the_same_however_they_are_cut():
+    quoted = plain(b"<p>a record inside a page</p>", 99)
+    payloads = [b"<p>WARC/1.1 is a format</p>" * 3, quoted, b"x" * 40 + quoted * 3 + b"y", b"", b"WARC/1.0\r\n\r\n", b"<p>last</p>" * 9]
+    sound = [plain(p, i) for i, p in enumerate(payloads)]
+    wrong_digest = plain(payloads[2], 2, "0" * 64)
+    headless = b"\0" * 9 + sound[4][9:]  # deliberately corrupted, as are the next ones
+    for records, lost in ((sound, []), ([*sound[:2], wrong_digest, *sound[3:]], [2]), ([*sound[:4], headless, sound[5]], [4]),
+                          ([*sound[:5], sound[5][:-20]], [5])):
+        data = b"".join(records)
+        source, read = io.BytesIO(data), lambda *part: list(web_archive.salvage(io.BytesIO(data), len(data), *part))
+        whole = read()
+        assert [r[-1] for r in whole if r[2] is None] == [p for i, p in enumerate(payloads) if i not in lost]
+        assert [r[:2] for r in whole if r[2]] == [(len(b"".join(records[:i])), len(b"".join(records[:i + 1]))) for i in lost]
+        for width in range(1, len(data) + 2):
+            parts = list(web_archive.ranges(source, len(data), width))
+            assert [r for part in parts for r in read(*part)] == whole
+        assert len(list(web_archive.ranges(source, len(data), 1))) >= len(payloads) - 1
+
+
+def test_gaps_of_shared_archives_are_logged(spark, tmp_dir, caplog):
+    _, records = make_records(9)
+    files = {"sound.warc.gz": b"".join(records), "hurt.warc.gz": b"".join([*records[:3], b"\0" * 50, *records[4:]]),
+             "plain.warc": b"".join(plain(plain(b"quoted", 7), i) for i in range(5)), "empty.warc": b""}
+    for name, data in files.items():
+        with open(f"{tmp_dir}/{name}", "wb") as f:
+            f.write(data)
+    listed = spark.createDataFrame([(f"{tmp_dir}/{n}", len(d)) for n, d in files.items()], "path string, size long")
+    found = web_archive.read_archives(listed, split_bytes=300)
+    assert found.filter("gap is null").count() == 9 + 8 + 5
+    table = web_archive.log_gaps(found)
+    assert [(r.path.rpartition("/")[2], r.end - r.offset) for r in spark.read.parquet(table).collect()] == [("hurt.warc.gz", 50)]
+    assert "1 gaps with 50 bytes" in caplog.text
+    assert web_archive.log_gaps(found.filter("gap is null")) is None
+
+
 def test_equal_pages_revisit_the_first(spark):
     big = "<html>" + "x" * 200
     pages = spark.createDataFrame([(3, "u", big), (1, None, big), (2, "u", "small"), (5, "u", "small"), (4, "u", None)],

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from plantpulse.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_rules, token_files, tokens
 from plantpulse.llm.batches import row_slices
-from plantpulse.llm.text import stored
+from plantpulse.llm.text import count_words, stored
 from plantpulse.session import work_dir
 
 SPACE = re.compile(r"[\x20\x09-\x0d]+")
@@ -281,3 +281,43 @@ def test_links_added_later_give_the_same_classes(spark):
         for a, b in pairs:
             of[a] = of[b] = min(of[a], of[b])
     assert whole == sorted((n, c) for n, c in of.items() if n != c)
+
+
+def shared_by_weight(sizes, weights, share=1.5, cap=2):
+    """Targets by sharing again and again what goes beyond a source's limit."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    left, full, target = share * sum(sizes.values()), {}, {}
+    while len(full) < len(sizes):
+        open_weight = sum(weight[s] for s in sizes if s not in full)
+        target = {s: (left - sum(full.values())) * weight[s] / open_weight for s in sizes if s not in full}
+        above = {s: cap * sizes[s] for s, t in target.items() if t > cap * sizes[s]}
+        if not above:
+            break
+        full |= above
+    return {s: full.get(s, target.get(s)) for s in sizes}
+
+
+def test_mix_tilts_prior_rates_by_one_factor_a_source(spark):
+    sources = ["a", "b", "c", None]
+    rows = [(i, "w " * (1 + i * i % 977), sources[min(i % 7, 3)], "", i) for i in range(2000)]
+    docs = stored(spark.createDataFrame(rows, SCHEMA), "test-docs")
+    size = {i: 1 + i * i % 977 for i in range(2000)}
+    sizes = collections.Counter()
+    for i, _, source, *_ in rows:
+        sizes[source] += size[i]
+    targets = shared_by_weight(sizes, mixing.WEIGHTS)
+    found = mixing.mix(docs, prior=mixing.prefer_long(count_words("text")), with_rows=True).collect()
+    taken, factors = collections.Counter(), collections.defaultdict(list)
+    for r in found:
+        assert r.target == pytest.approx(targets[r.row.source]) and r.taken <= 2 * r.size
+        assert r.taken == pytest.approx(r.rate * r.size, abs=r.size)
+        taken[r.row.source] += r.taken
+        if r.rate < 2:
+            factors[r.row.source].append(r.rate / (1 + r.size / (r.size + 200)))
+    full = [s for s in sizes if targets[s] == 2 * sizes[s]]
+    assert 0 < len(full) < len(sizes)
+    for source, target in targets.items():
+        assert taken[source] == pytest.approx(target, rel=1e-3)
+    assert all(max(f) == pytest.approx(min(f)) for f in factors.values())
+    assert len({round(r.rate, 6) for r in found if r.row.source not in full}) > 100
