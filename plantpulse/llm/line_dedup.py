@@ -59,9 +59,9 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = _hashed_lines(docs, min_chars, salts, ranges).repartitionById(ranges, "task")
     newest_first = F.col("doc_id").desc()
-    lines = lines.sortWithinPartitions("task", "salt", "h1", "h2", newest_first, "pos")
+    lines = lines.sortWithinPartitions("h1", "h2", "salt", "task", newest_first, "pos")
     salted = lines.withColumn("rank", F.dense_rank().over(
-        Window.partitionBy("task", "salt", "h1", "h2").orderBy(newest_first)))
+        Window.partitionBy("h1", "h2", "salt", "task").orderBy(newest_first)))
     surplus = salted.filter(F.col("rank") > min_docs).select("doc_id", "version", "pos")
 
     key = Window.partitionBy("h1", "h2")
