@@ -68,11 +68,16 @@ def balance(sizes: DataFrame, targets: DataFrame, cap: float = 2.0, tolerance: f
     """``targets`` with each source's ``multiplier``, by Newton steps from the prior rates.
 
     ``sizes`` holds ``source``, ``size`` and ``prior``.  Steps stop when every
-    source is within ``tolerance`` of its target.
+    source is within ``tolerance`` of its target.  A source whose target is its
+    limit has all rates at ``cap``, so it starts with the least multiplier that
+    puts them there.
     """
     taken = (F.col("size") * _rate(cap) * FIXED_POINT).cast("long")
     free = F.when(F.col("prior") * F.exp("multiplier") < cap, taken).otherwise(0)
-    state = targets.withColumns({"multiplier": F.lit(0.0), "low": F.lit(None).cast("double"),
+    least = sizes.filter("size > 0 AND prior > 0").groupBy("source").agg(F.min("prior").alias("least"))
+    at_cap = F.when(F.col("target") >= F.col("source_size") * cap, F.log(cap / F.col("least")) + 1e-9)
+    started = _with_source(targets, least, "left").withColumn("multiplier", F.coalesce(at_cap, F.lit(0.0))).drop("least")
+    state = started.withColumns({"low": F.lit(None).cast("double"),
                                  "high": F.lit(None).cast("double"), "moving": F.lit(True)})
     for _ in range(most_steps):
         state = stored(state, "mix-step")
