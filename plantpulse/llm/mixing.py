@@ -18,6 +18,8 @@ is rounded to a whole extra copy or none, whichever is nearer to the target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,18 +121,20 @@ def _placed(rows: DataFrame, sources: DataFrame, cap: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, cap: int = 2,
-        prior: Column | None = None, with_rows: bool = False, whole_texts: bool = False) -> DataFrame:
+        prior: Callable[[Column], Column] | None = None, with_rows: bool = False, whole_texts: bool = False) -> DataFrame:
     """How often each document is taken, one row per row of ``docs``.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``,
     ``rate``, ``copies`` (whole ones), ``part_words`` (words of one more,
     partial copy) and ``taken`` (words in all); ``with_rows`` adds the
     document as the struct ``row``.  With ``whole_texts`` no copy is partial.  A null or empty text has size 0 and never
-    gets an extra copy.  ``prior`` is each document's preferred rate, 1 by
-    default.  Reruns over the same rows agree.
+    gets an extra copy.  ``prior`` gives a document's preferred rate from its
+    size; it is 1 by default.  Reruns over the same rows agree.
     """
-    preferred = (F.lit(1.0) if prior is None else prior.cast("double")).alias("prior")
-    sizes = stored(docs.select("doc_id", "source", count_words("text").alias("size"), preferred), "mix-sizes")
+    def preferred(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prior", F.lit(1.0) if prior is None else prior(F.col("size")).cast("double"))
+
+    sizes = stored(preferred(docs.select("doc_id", "source", count_words("text").alias("size"))), "mix-sizes")
     sources = balance(sizes, source_targets(sizes, weights, share, cap), cap)
 
     room = F.when(F.col("whole") < cap, F.col("size")).otherwise(0)
@@ -144,9 +148,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
     edges = sums.withColumn("left", left).filter("left < room").groupBy("source").agg(F.min(F.struct("band", "left")).alias("edge"))
     sources = stored(_with_source(sources, edges, "left"), "mix-edges")
 
-    rows = docs.select("doc_id", "source", preferred, F.struct("*").alias("row")) if with_rows else sizes
+    rows = sizes
+    if with_rows:
+        rows = preferred(docs.select("doc_id", "source", count_words("text").alias("size"), F.struct("*").alias("row")))
     placed, edge = _placed(rows, sources, cap), F.coalesce("edge.band", F.lit(BANDS))
-    sized = lambda part: (part.withColumn("size", count_words("row.text")) if with_rows else part).withColumn("room", room)
+    sized = lambda part: part.withColumn("room", room)
     settled = sized(placed.filter(F.col("band") != edge)).withColumn("extra", F.when(F.col("band") < edge, F.col("room")).otherwise(0))
     in_band = Window.partitionBy("source", "band").orderBy("turn", "chance", "doc_id").rowsBetween(*before)
     counted = F.col("edge.left") - F.coalesce(F.sum("room").over(in_band), F.lit(0))
@@ -185,4 +191,4 @@ def prefer_long(size: Column, half: int = 200) -> Column:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
-    return mix(read_documents(spark, root), prior=prefer_long(count_words("text")))
+    return mix(read_documents(spark, root), prior=prefer_long)

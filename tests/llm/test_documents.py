@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from plantpulse.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, quality_rules, token_files, tokens
 from plantpulse.llm.batches import row_slices
-from plantpulse.llm.text import count_words, stored
+from plantpulse.llm.text import stored
 from plantpulse.session import work_dir
 
 SPACE = re.compile(r"[\x20\x09-\x0d]+")
@@ -307,7 +307,7 @@ def test_mix_tilts_prior_rates_by_one_factor_a_source(spark):
     for i, _, source, *_ in rows:
         sizes[source] += size[i]
     targets = shared_by_weight(sizes, mixing.WEIGHTS)
-    found = mixing.mix(docs, prior=mixing.prefer_long(count_words("text")), with_rows=True).collect()
+    found = mixing.mix(docs, prior=mixing.prefer_long, with_rows=True).collect()
     taken, factors = collections.Counter(), collections.defaultdict(list)
     for r in found:
         assert r.target == pytest.approx(targets[r.row.source]) and r.taken <= 2 * r.size
