@@ -40,6 +40,19 @@ def file_differences(spark: SparkSession, archive: str, manifest: DataFrame, bat
         "s3_key", status.alias("status")).filter(F.col("status") != STATUS_MATCHED)
 
 
+def write_checked_manifest(spark: SparkSession, archive: str, manifest_path: str, batch: str, bucket: str) -> None:
+    """Write a manifest row per file of ``archive`` and compare it with the files; a difference is an error.
+
+    An archive without records gets no manifest.
+    """
+    if read_archive_files(spark, archive).isEmpty():
+        return
+    batch_manifest(spark, archive, batch, 0, bucket).write.parquet(manifest_path)
+    wrong = file_differences(spark, archive, spark.read.parquet(manifest_path), batch)
+    if not wrong.isEmpty():
+        raise RuntimeError(f"archive files and manifest differ: {wrong.first()}")
+
+
 def compact_archive(objects: DataFrame, root: str, bucket: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the archive ``objects`` as a new version of the archive at ``root`` and publish it; returns its records.
 
@@ -58,11 +71,7 @@ def compact_archive(objects: DataFrame, root: str, bucket: str, file_bytes: int
     records = records.repartitionByRange(tasks, "kafka_timestamp", _spread(records))
     write_hourly(records, archive, COMPACTED)
     lines.filter("not_object").select("object_key", "line_number", "line").write.parquet(f"{root}/{version}/quarantine")
-    if not read_archive_files(spark, archive).isEmpty():
-        batch_manifest(spark, archive, COMPACTED, 0, bucket).write.parquet(manifest_path)
-        wrong = file_differences(spark, archive, spark.read.parquet(manifest_path), COMPACTED)
-        if not wrong.isEmpty():
-            raise RuntimeError(f"archive files and manifest differ: {wrong.first()}")
+    write_checked_manifest(spark, archive, manifest_path, COMPACTED, bucket)
     publish_version(spark, root, version)
     return read_compacted(spark, root)
 

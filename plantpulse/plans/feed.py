@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from plantpulse.operators import anomalies as an
 from plantpulse.operators import ingest, metrics, quality, registry, reports
+from plantpulse.operators.alarms import site_alarms as site_alarms_op
 from plantpulse.operators.limits import limit_sweep as limit_sweep_op
 from plantpulse.operators.offsets import offset_coverage as offset_coverage_op
 from plantpulse.operators.ordering import late_readings as late_readings_op
 from plantpulse.operators.publish import route_topics as route_topics_op
 from plantpulse.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS, PARSED_COLUMNS
-from plantpulse.session import use_utc
+from plantpulse.session import use_utc, work_dir
 from plantpulse.settings import GATEWAY_TOPIC, WINDOW_1M, WINDOW_30S
+from plantpulse.sinks.store import overwrite_table
 from plantpulse.sources.tables import DEVICE_CATALOG, TELEMETRY_MESSAGES, read_table
 
 
@@ -196,6 +198,12 @@ def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
     return an.incidents(detected(spark, root))
 
 
+def site_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Times at which several devices of one location have an incident together, to tell site-wide trouble from single sensors."""
+    open_incidents = overwrite_table(anomaly_incidents(spark, root), work_dir(spark, "site-alarms") + "/incidents")
+    return site_alarms_op(open_incidents, catalog(spark, root))
+
+
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every field that senders put into their payloads, by JSON type."""
     checked = ingest.with_rejection(parsed(spark, root))

@@ -16,7 +16,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.sinks.store import new_version, read_text, upsert, write_text
+from plantpulse.sinks.store import list_names, new_version, read_text, upsert, write_text
 
 NO_DAY = "none"  # the day of rows without a time
 
@@ -31,15 +31,16 @@ class DatedTable:
         self.base = base
         self._day = F.coalesce(F.date_format(time_column, "yyyy-MM-dd"), F.lit(NO_DAY))
 
-    def folders(self) -> dict[str, str]:
-        """The current folder of each day that a merge has written."""
+    def folders(self) -> dict[str, str | None]:
+        """The current folder of each day that has been written; None for a day left without rows."""
         text = read_text(self.spark, f"{self.root}/_days.json")
         return {} if text is None else json.loads(text)
 
-    def _rows(self, folders: dict[str, str], base_days) -> DataFrame:
+    def _rows(self, folders: dict[str, str | None], base_days) -> DataFrame:
         parts = []
-        if folders:
-            parts.append(self.spark.read.parquet(*[f"{self.root}/{f}" for f in sorted(set(folders.values()))]).select(*self.columns))
+        paths = [f"{self.root}/{f}" for f in sorted(filter(None, folders.values()))]
+        if paths:
+            parts.append(self.spark.read.parquet(*paths).select(*self.columns))
         if self.base is not None:
             parts.append(self.base.filter(base_days).select(*self.columns))
         if not parts:
@@ -57,16 +58,30 @@ class DatedTable:
         ``rows`` is read twice: once for its days, of which the list on the
         driver has one entry each.  A key always falls on the same day.
         """
-        days = sorted(r[0] for r in rows.select(self._day).distinct().collect())
+        days = self.days_of(rows)
         if not days:
             return []
         folders = self.folders()
         merged = rows.select(*self.columns)
-        known = {d: f for d, f in folders.items() if d in days}
-        if known or self.base is not None:
-            merged = upsert(self._rows(known, self._day.isin([d for d in days if d not in known])), merged, keys, self.columns)
+        if self.base is not None or any(folders.get(d) for d in days):
+            merged = upsert(self.read_days(days), merged, keys, self.columns)
+        self.replace_days(merged, days)
+        return days
+
+    def read_days(self, days: list[str]) -> DataFrame:
+        """The rows of ``days``; only their folders are read."""
+        known = {d: f for d, f in self.folders().items() if d in days}
+        return self._rows(known, self._day.isin([d for d in days if d not in known]))
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that ``rows`` fall on, one entry each."""
+        return sorted(r[0] for r in rows.select(self._day).distinct().collect())
+
+    def replace_days(self, rows: DataFrame, days: list[str]) -> None:
+        """Make ``rows`` all that the table holds for ``days``, in one step; a day without rows becomes empty."""
         version = new_version(self.spark, self.root)
         # Large days are split over several tasks, small ones share one.
-        merged.withColumn("day", self._day).hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/{version}")
-        write_text(self.spark, f"{self.root}/_days.json", json.dumps(folders | {d: f"{version}/day={d}" for d in days}))
-        return days
+        rows.select(*self.columns).withColumn("day", self._day).hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/{version}")
+        written = {n.partition("=")[2] for n in list_names(self.spark, f"{self.root}/{version}") if n.startswith("day=")}
+        now = {d: f"{version}/day={d}" if d in written else None for d in days}
+        write_text(self.spark, f"{self.root}/_days.json", json.dumps(self.folders() | now))
