@@ -83,5 +83,19 @@ class DatedTable:
         # Large days are split over several tasks, small ones share one.
         rows.select(*self.columns).withColumn("day", self._day).hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.root}/{version}")
         written = {n.partition("=")[2] for n in list_names(self.spark, f"{self.root}/{version}") if n.startswith("day=")}
-        now = {d: f"{version}/day={d}" if d in written else None for d in days}
-        write_text(self.spark, f"{self.root}/_days.json", json.dumps(self.folders() | now))
+        self._publish(self.folders() | {d: f"{version}/day={d}" if d in written else None for d in days})
+
+    def _publish(self, folders: dict[str, str | None]) -> None:
+        write_text(self.spark, f"{self.root}/_days.json", json.dumps(folders))
+
+
+class UnlistedDatedTable(DatedTable):
+    """A dated table whose list of day folders the caller keeps in ``listing``, to publish it together with other tables."""
+
+    listing: dict[str, str | None] = {}
+
+    def folders(self) -> dict[str, str | None]:
+        return self.listing
+
+    def _publish(self, folders: dict[str, str | None]) -> None:
+        self.listing = folders
