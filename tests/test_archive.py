@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 import re
 from collections import defaultdict
 
@@ -150,3 +151,16 @@ def test_replay_publish_round_trip(spark):
         ts = r["event_time"].strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "+00:00" if r["event_time"] else None
         expected.append((as_key(r.asDict()), ts))
     assert sorted(published, key=repr) == sorted(expected, key=repr)
+
+
+def test_archive_takes_less_room_than_its_payloads(spark, tmp_dir):
+    payload = F.format_string('{"device_id": "d-%s", "temperature": 41.5, "reading_id": "r-%s"}', F.col("id") % 7, F.col("id"))
+    messages = spark.range(3000).select(
+        payload.cast("binary").alias("value"), F.lit(dt.datetime(2024, 1, 1)).alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    parsed = ingest.parse_readings(messages)
+    write_archive(parsed, tmp_dir, "b")
+    files = [p for p in pathlib.Path(tmp_dir).rglob("part-*") if p.is_file()]
+    assert sum(p.stat().st_size for p in files) < parsed.agg(F.sum(F.length("raw_payload"))).first()[0]
+    assert read_archive_files(spark, tmp_dir).select("raw_payload").distinct().count() == 3000
+    assert [r.record_count for r in manifest_by_hour(batch_manifest(spark, tmp_dir, "b", 0, "x")).collect()] == [3000]
