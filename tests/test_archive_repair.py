@@ -7,7 +7,7 @@ import pytest
 from plantpulse.operators.ingest import parse_readings
 from plantpulse.plans import archive_repair
 from plantpulse.schemas import ARCHIVE_RECORD_COLUMNS
-from plantpulse.sinks.archive import archive_records, write_hourly
+from plantpulse.sinks.archive import ARCHIVE_FILE_SCHEMA, archive_records, write_hourly
 from plantpulse.sinks.store import current_version, publish_version
 from plantpulse.sources.tables import read_table
 
@@ -52,3 +52,16 @@ def test_many_copies_and_empty_archives(spark, small_dir, tmp_dir):
     assert archive_repair.archived_records(spark, f"{tmp_dir}/many").count() == 2500
     for _ in range(2):
         assert archive_repair.repair_archive(many.limit(0), f"{tmp_dir}/none", "b").count() == 0
+
+
+def test_copies_are_counted_by_digest(spark):
+    empty = {c: None for c in ARCHIVE_RECORD_COLUMNS}
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_FILE_SCHEMA)
+    table = lambda *rows: spark.createDataFrame([{**empty, **r} for r in rows], types)
+    # Made up for the test: text at the border of two columns, empty text beside null, NaN and both zeros.
+    received = table({"device_id": "ab", "device_type": "c"}, {"device_id": "a", "device_type": "bc"}, {"location": ""}, {},
+                     {"humidity": float("nan")}, {"humidity": 0.0})
+    archived = table({"device_id": "ab", "device_type": "c"}, {"humidity": float("nan")}, {"humidity": -0.0}, {"pressure": 0.0})
+    copies = archive_repair.copies_by_record(received, archived)
+    assert copies.columns == ["digest", "hour", "expected", "found"]  # no text of a record is moved to count it
+    assert collections.Counter((r.expected, r.found) for r in copies.collect()) == {(1, 1): 3, (1, 0): 3, (0, 1): 1}
