@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.operators.anomalies import detect_anomalies
-from plantpulse.operators.ingest import accepted_readings, parse_readings
+from plantpulse.operators.ingest import accepted_readings
 from plantpulse.session import use_utc, work_dir
 from plantpulse.settings import WATERMARK_DELAY, WINDOW_1M, WINDOW_30S
 from plantpulse.sinks.store import BatchTable
@@ -23,13 +23,13 @@ def _window_start(seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros("event_time") / (seconds * 1_000_000)) * seconds)
 
 
-def expected_counts(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def expected_counts(parsed: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """What each stream must store: ``expected`` in all, of which ``guaranteed`` arrive before their window closes.
 
     A window closes for good once the readings of earlier hours have passed
     its end by the watermark ``delay``.  Anomalies are never late.
     """
-    readings = accepted_readings(parse_readings(messages)).withColumn("hour", F.date_trunc("hour", "kafka_timestamp"))
+    readings = accepted_readings(parsed).withColumn("hour", F.date_trunc("hour", "kafka_timestamp"))
     # One row per hour, so the running maximum over all of them is small.
     earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     marks = readings.groupBy("hour").agg(F.max("event_time").alias("newest")).select(
@@ -58,10 +58,10 @@ def stored_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts
 
 
-def account(messages: DataFrame, base: str) -> DataFrame:
+def account(parsed: DataFrame, base: str) -> DataFrame:
     """Per stream, device and start: the ``expected``, ``guaranteed`` and ``stored`` readings."""
-    expected = expected_counts(messages).withColumn("stored", F.lit(0).cast("long"))
-    stored = stored_counts(messages.sparkSession, base).withColumns({c: F.lit(0).cast("long") for c in ("expected", "guaranteed")})
+    expected = expected_counts(parsed).withColumn("stored", F.lit(0).cast("long"))
+    stored = stored_counts(parsed.sparkSession, base).withColumns({c: F.lit(0).cast("long") for c in ("expected", "guaranteed")})
     return expected.unionByName(stored).groupBy(*ACCOUNT_KEY).agg(*[F.sum(c).alias(c) for c in ("expected", "guaranteed", "stored")])
 
 
@@ -74,7 +74,7 @@ def drill(messages: DataFrame, base: str, redeliver: bool = True) -> DataFrame:
             feed, duration, f"{base}/{duration}", checkpoint, AT_ONCE, name=f"drill_{WINDOW_SECONDS[duration]}")
     feed = HourlyFeed(messages, f"{base}/feed")
     run_hourly(feed, starts, f"{base}/checkpoints", stop_after={0, len(feed.hours) // 2}, redeliver=redeliver)
-    return account(messages, base)
+    return account(feed.landed(), base)
 
 
 def stream_restart_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,10 @@ import datetime as dt
 import json
 import os
 
+from plantpulse.operators.ingest import parsed_source
 from plantpulse.plans import restarts
 from plantpulse.schemas import MESSAGE_SCHEMA
+from plantpulse.streaming.hourly import HourlyFeed
 from tests.feedfiles import reading
 
 HOUR = 3600
@@ -33,3 +35,12 @@ def test_every_reading_is_counted_once_across_stops(spark, tmp_dir):
     assert all(guaranteed <= stored <= expected for expected, guaranteed, stored in found.values())
     # The first micro-batch came twice: its second write took the place of the first.
     assert {n for n in os.listdir(f"{tmp_dir}/anomalies/_batch=000000-000000000000") if n.startswith("attempt")} == {"attempt=0", "attempt=1"}
+
+
+def test_hourly_feed_holds_parsed_readings(spark, tmp_dir):
+    feed = HourlyFeed(spark.createDataFrame([message(0, 10, reading("a", 5)), message(1, HOUR, {"temperature": 1.0})], MESSAGE_SCHEMA), tmp_dir)
+    assert feed.landed().count() == 0
+    for hour in feed.hours:
+        feed.land(hour)
+    assert sorted((r.offset, r.device_id, r.reason) for r in feed.landed().collect()) == [(0, "a", None), (1, None, "missing_device_id")]
+    assert parsed_source(feed.stream()).columns == feed.landed().columns  # the jobs don't parse it again
