@@ -101,10 +101,8 @@ def _write_feed_archive(spark: SparkSession, root: str, out: str, batch: str = "
     """
     use_utc(spark)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    table = read_table(spark, root, TELEMETRY_MESSAGES)
-    records = table.repartitionByRange(n, "timestamp")
-    return write_files(parse_readings(records), out, batch,
-                       hours_of=table.select(F.col("timestamp").alias("kafka_timestamp")))
+    records = read_table(spark, root, TELEMETRY_MESSAGES).repartitionByRange(n, "timestamp")
+    return write_files(parse_readings(records), out, batch)
 
 
 def archive_feed(spark: SparkSession, root: str, bucket: str = DEFAULT_BUCKET) -> tuple[str, str]:

@@ -1,6 +1,7 @@
 import datetime as dt
 import pathlib
 import re
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -164,3 +165,37 @@ def test_archive_takes_less_room_than_its_payloads(spark, tmp_dir):
     assert sum(p.stat().st_size for p in files) < parsed.agg(F.sum(F.length("raw_payload"))).first()[0]
     assert read_archive_files(spark, tmp_dir).select("raw_payload").distinct().count() == 3000
     assert [r.record_count for r in manifest_by_hour(batch_manifest(spark, tmp_dir, "b", 0, "x")).collect()] == [3000]
+
+
+def test_records_are_archived_as_they_come(spark, tmp_dir):
+    raw, seen = pathlib.Path(tmp_dir, "raw"), pathlib.Path(tmp_dir, "seen")
+
+    def rows(batches):
+        for i, batch in enumerate(batches):
+            if i == 2:  # the first rows can be in their files by now, unless all are sorted first
+                end = time.monotonic() + 20
+                while not any(raw.rglob("part-*")) and time.monotonic() < end:
+                    time.sleep(0.1)
+                with seen.open("a") as f:
+                    f.write(f"{any(raw.rglob('part-*'))}\n")
+            yield batch
+
+    messages = spark.range(0, 30_000, 1, 1).mapInArrow(rows, "id long").select(
+        F.lit(b"{}").alias("value"), F.timestamp_seconds(F.col("id") % 3 * 3600).alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    folders = write_archive(ingest.parse_readings(messages), str(raw), "b")
+    assert seen.read_text() == "True\n"  # and the records were computed once
+    assert sorted(folders) == [f"{raw}/year=1970/month=01/day=01/hour=0{h}/batch=b" for h in range(3)]
+    assert read_archive_files(spark, str(raw)).count() == 30_000
+
+
+def test_more_hours_than_open_files_are_archived_whole(spark, tmp_dir):
+    messages = spark.range(0, 400, 1, 1).select(
+        F.lit(b"{}").alias("value"), F.timestamp_seconds(F.col("id") % 100 * 3600).alias("timestamp"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    parsed = ingest.parse_readings(messages)
+    folders = write_archive(parsed, tmp_dir, "b")
+    assert len(set(folders)) == 100
+    counts = manifest_by_hour(batch_manifest(spark, tmp_dir, "b", 0, "x", folders=folders)).collect()
+    assert [r.record_count for r in counts] == [4] * 100
+    assert write_archive(parsed.limit(0), tmp_dir, "none") == []
