@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 _UNITS = re.compile(rf" ?[{_LETTERS}]+(?=[\s,.;:!?|&$%#*]|$)|\n(?=[{_LETTERS}])|\s*\S+|\s+")
 # Python counts these as white space, the tokenizer doesn't: such texts are encoded whole.
-_SEPARATORS = "[\x1c-\x1f]"
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class Encoder:
@@ -40,26 +39,28 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._texts = self._tokenizer.pre_tokenizer
         self._words = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        names = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         # Names of special tokens get an id of their own, wherever they stand in a text.
-        self._whole = re.compile("|".join([_SEPARATORS, *names]))
+        self._whole = [*_SEPARATORS, *(t.content for t in self._tokenizer.get_added_tokens_decoder().values())]
         self._known: dict[str, bytes] = {}
         self._recent: set[str] = set()
         self._held, self._most = 0, most_bytes
 
     def _learn(self, units: list[str], splits: pre_tokenizers.PreTokenizer) -> None:
+        if not units:
+            return
         self._tokenizer.pre_tokenizer = splits
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), ID).tobytes()
+        # One call and one result for all units; word_ids tells which unit an id belongs to.
+        found = self._tokenizer.encode_batch([units], is_pretokenized=True, add_special_tokens=False)[0]
+        flat = np.array(found.ids, ID).tobytes()
+        ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(units)), "right") * ID.itemsize
         at = 0
-        for unit, own in zip(units, ids):
-            end = at + ID.itemsize * len(own)
+        for unit, end in zip(units, ends.tolist()):
             self._known[unit] = flat[at:end]
             at = end
         self._held += len(flat) + sum(map(len, units)) + 150 * len(units)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        units = [[t] if self._whole.search(t) else _UNITS.findall(t) for t in texts]
+        units = [[t] if any(map(t.__contains__, self._whole)) else _UNITS.findall(t) for t in texts]
         if self._held > self._most:
             self.forget_rare()
         self._recent = set().union(*units)
